@@ -285,3 +285,113 @@ def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFram
         rewrite_archive_days(raw.where(F.col("_rday") == F.lit(day)),
                              raw.where(F.col("_rday") <= F.lit(day)), path)
     return read_archive(spark, path)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB lower-cases with simple mappings; the rewrites below add Unicode's full
+# mapping of dotted capital I and of final sigma, so queries compare with Spark's.
+
+VALID_CLICKS_SQL = r"""
+valid AS (
+  SELECT DISTINCT ON (click_id) click_id,
+         regexp_replace(lower(replace(query, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')
+           AS query,
+         click_time, time_spent, substr(click_time, 1, 10) AS date_partition
+  FROM search_clicks
+  WHERE query <> '' AND time_spent <> '' AND length(click_time) >= 10
+)"""
+
+CLICK_NORMALIZE_SQL = f"WITH {VALID_CLICKS_SQL} SELECT * FROM valid"
+
+CLICK_VALIDATE_SQL = """
+SELECT DISTINCT ON (click_id) click_id, reason IS NULL AS valid, reason FROM (
+  SELECT click_id, CASE
+    WHEN query IS NULL OR query = '' THEN 'query_missing'
+    WHEN click_time IS NULL OR click_time = '' THEN 'click_time_missing'
+    WHEN length(click_time) < 10 THEN 'click_time_short'
+    WHEN time_spent IS NULL OR time_spent = '' THEN 'time_spent_missing' END AS reason
+  FROM search_clicks)"""
+
+CLICK_COUNT_SQL = f"WITH {VALID_CLICKS_SQL} SELECT count(*) AS n FROM valid"
+
+QUERY_DAILY_COUNTS_SQL = f"""
+WITH {VALID_CLICKS_SQL}
+SELECT query, date_partition, count(*) AS n FROM valid GROUP BY query, date_partition"""
+
+TOP_QUERIES_SQL = f"""
+WITH {VALID_CLICKS_SQL}, c AS (SELECT query, date_partition, count(*) AS n FROM valid GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, query, date_partition) AS INT) AS rank,
+       query, date_partition, n
+FROM c ORDER BY n DESC, query, date_partition LIMIT 10"""
+
+BOTTOM_QUERIES_SQL = f"""
+WITH {VALID_CLICKS_SQL}, c AS (SELECT query, date_partition, count(*) AS n FROM valid GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n, query, date_partition) AS INT) AS rank,
+       query, date_partition, n
+FROM c ORDER BY n, query, date_partition LIMIT 10"""
+
+CLICK_PREVIEW_SQL = f"""
+WITH {VALID_CLICKS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY query, click_time, time_spent, click_id) AS INT) AS rank,
+       click_id, query, click_time, time_spent, date_partition
+FROM valid ORDER BY query, click_time, time_spent, click_id LIMIT 20"""
+
+CLICKSTREAM_REPORT_SQL = f"""
+WITH {VALID_CLICKS_SQL}, c AS (SELECT query, date_partition, count(*) AS n FROM valid GROUP BY ALL),
+t AS (SELECT 'top' AS direction,
+             CAST(row_number() OVER (ORDER BY n DESC, query, date_partition) AS INT) AS rank, *
+      FROM c ORDER BY n DESC, query, date_partition LIMIT 10),
+b AS (SELECT 'bottom' AS direction,
+             CAST(row_number() OVER (ORDER BY n, query, date_partition) AS INT) AS rank, *
+      FROM c ORDER BY n, query, date_partition LIMIT 10)
+SELECT direction, rank, query, date_partition, n,
+       'Query: ' || query || ' was run ' || CAST(n AS VARCHAR) || ' times on day ' || date_partition
+         AS line
+FROM (SELECT * FROM t UNION ALL SELECT * FROM b)"""
+
+QUERY_REPORT_SQL = f"SELECT direction, rank, line FROM ({CLICKSTREAM_REPORT_SQL})"
+
+TOP_QUERIES_PER_DAY_SQL = f"""
+WITH {VALID_CLICKS_SQL}, c AS (SELECT query, date_partition, count(*) AS n FROM valid GROUP BY ALL)
+SELECT date_partition, rank, query, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date_partition ORDER BY n DESC, query) AS INT)
+    AS rank FROM c) WHERE rank <= 10"""
+
+RISING_QUERIES_SQL = f"""
+WITH {VALID_CLICKS_SQL},
+c AS (SELECT query, date_partition AS day, CAST(date_partition AS DATE) AS d, count(*) AS n
+      FROM valid
+      WHERE regexp_full_match(date_partition, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND strftime(try_strptime(date_partition, '%Y-%m-%d'), '%Y-%m-%d') = date_partition
+      GROUP BY ALL),
+g AS (SELECT c.day, c.query, c.n, coalesce(p.n, 0) AS n_prev, c.n - coalesce(p.n, 0) AS growth
+      FROM c LEFT JOIN c p ON p.query = c.query AND p.d = c.d - 1)
+SELECT day, rank, query, n, n_prev, growth FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY growth DESC, query) AS INT) AS rank
+  FROM g) WHERE rank <= 10"""
+
+QUERY_TIME_SPENT_DAILY_SQL = rf"""
+WITH {VALID_CLICKS_SQL},
+s AS (SELECT query, date_partition,
+        CASE WHEN regexp_full_match(trim(time_spent, ' ' || chr(9) || chr(10) || chr(11) || chr(12)
+                                         || chr(13)),
+                                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(trim(time_spent, ' ' || chr(9) || chr(10) || chr(11) || chr(12)
+                                || chr(13)) AS DOUBLE) END AS v
+      FROM valid),
+u AS (SELECT query, date_partition, CASE WHEN isfinite(v) AND v >= 0 THEN v END AS v FROM s)
+SELECT query, date_partition, count(*) AS clicks, count(v) AS timed,
+       coalesce(sum(v), 0.0) AS total_seconds,
+       CASE WHEN count(v) > 0 THEN sum(v) / count(v) END AS mean_seconds
+FROM u GROUP BY query, date_partition"""
+
+ARCHIVE_TOP_QUERIES_RANGE_SQL = f"""
+WITH {VALID_CLICKS_SQL}, c AS (SELECT query, count(*) AS n FROM valid
+  WHERE date_partition BETWEEN '2026-03-10' AND '2026-03-16' GROUP BY query)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, query) AS INT) AS rank, query, n
+FROM c ORDER BY n DESC, query LIMIT 10"""
+
+CLICK_ARCHIVE_DAY_SCAN_SQL = f"""
+WITH {VALID_CLICKS_SQL}
+SELECT query, click_time, time_spent, date_partition FROM valid
+WHERE date_partition BETWEEN '2026-03-10' AND '2026-03-16'"""

@@ -261,3 +261,112 @@ def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SEC
                        ((F.unix_micros("seen_max") - F.unix_micros("created_at")) / F.lit(1e6))
                        .alias("lateness_seconds"))
 
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# RE2 has no look-ahead and its \s lacks vertical tab, so white space is spelled
+# out and the sentence pattern consumes the white space after the end mark.
+# Lower-casing adds Unicode's dotted capital I and final sigma to DuckDB's.
+
+WS_CLASS = r"[ \t\n\x0B\f\r]"
+NON_WS_CLASS = r"[^ \t\n\x0B\f\r]"
+WS_CHARS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+SENTENCE_RE2 = rf"(?s){NON_WS_CLASS}.*?(?:[.!?]+(?:{WS_CLASS}|$)|$)"
+LOWER_TEXT = r"regexp_replace(lower(replace(text, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')"
+LOWER_TOKEN = r"regexp_replace(lower(replace(t, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')"
+
+DISTINCT_POSTS_SQL = "dp AS (SELECT DISTINCT ON (post_id) * FROM social_posts)"
+USABLE_POSTS_SQL = f"""{DISTINCT_POSTS_SQL},
+up AS (SELECT * FROM dp WHERE text IS NOT NULL AND regexp_matches(text, '{NON_WS_CLASS}'))"""
+WORDS_SQL = f"""{DISTINCT_POSTS_SQL},
+wl AS (SELECT post_id, created_at, list_filter(string_split({LOWER_TEXT}, ' '), lambda x: x <> '') AS w
+       FROM dp WHERE text IS NOT NULL),
+words AS (SELECT post_id, created_at, unnest(w) AS word,
+                 CAST(generate_subscripts(w, 1) - 1 AS INT) AS pos FROM wl)"""
+SENTENCES_SQL = f"""{USABLE_POSTS_SQL},
+sl AS (SELECT post_id, regexp_extract_all(text, '{SENTENCE_RE2}') AS s FROM up),
+sentences AS (SELECT post_id, CAST(generate_subscripts(s, 1) - 1 AS INT) AS pos,
+                     rtrim(unnest(s), {WS_CHARS}) AS sentence FROM sl)"""
+MAIN_SENTENCES_SQL = f"""{SENTENCES_SQL},
+main AS (SELECT post_id, pos, sentence, CAST(length(sentence) AS INT) AS length FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY length(sentence) DESC, pos) AS r
+  FROM sentences) WHERE r = 1)"""
+SCORE_SQL = f"""
+scored AS (SELECT x.post_id, x.pos, x.sentence,
+  CAST(greatest(0, least(4, 2 + coalesce((
+    SELECT sum(l.weight) FROM (SELECT unnest(regexp_extract_all(x.sentence, '\\p{{L}}+')) AS t) tk
+    JOIN sentiment_lexicon l ON l.term = {LOWER_TOKEN}), 0))) AS INT) AS score
+  FROM src x),
+labelled AS (SELECT *, CASE WHEN score <= 1 THEN 'NEGATIVE' WHEN score = 2 THEN 'NEUTRAL'
+                            ELSE 'POSITIVE' END AS label FROM scored)"""
+
+WORD_EXPLODE_SQL = f"WITH {WORDS_SQL} SELECT post_id, pos, word FROM words"
+HASHTAG_FILTER_SQL = (f"WITH {WORDS_SQL} SELECT post_id, pos, word AS hashtag FROM words "
+                      "WHERE starts_with(word, '#')")
+TOPIC_FILTER_SQL = (f"WITH {WORDS_SQL} SELECT post_id, pos, word AS hashtag FROM words "
+                    "WHERE starts_with(word, '#') AND (contains(word, 'btc') OR contains(word, 'bitcoin'))")
+TEXT_VALIDATE_SQL = f"""WITH {DISTINCT_POSTS_SQL}
+SELECT post_id, reason IS NULL AS valid, reason FROM (SELECT post_id, CASE
+  WHEN text IS NULL THEN 'null' WHEN length(text) = 0 THEN 'empty'
+  WHEN NOT regexp_matches(text, '{NON_WS_CLASS}') THEN 'blank' END AS reason FROM dp)"""
+SENTENCE_SPLIT_SQL = f"WITH {SENTENCES_SQL} SELECT post_id, pos, sentence FROM sentences"
+LONGEST_SENTENCE_SQL = f"WITH {MAIN_SENTENCES_SQL} SELECT post_id, pos, sentence, length FROM main"
+SENTENCE_SENTIMENT_SQL = (f"WITH {SENTENCES_SQL}, src AS (SELECT * FROM sentences), {SCORE_SQL} "
+                          "SELECT post_id, pos, sentence, score, label FROM labelled")
+MAIN_SENTIMENT_SQL = (f"WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL} "
+                      "SELECT post_id, score, label FROM labelled")
+SENTIMENT_LABEL_COUNTS_SQL = (f"WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL} "
+                              "SELECT label, count(*) AS posts FROM labelled GROUP BY label")
+
+HASHTAG_MINUTE_COUNTS_SQL = f"""WITH {WORDS_SQL}
+SELECT to_timestamp(floor(epoch(created_at) / 60) * 60) AS minute, word AS hashtag, count(*) AS n
+FROM words WHERE starts_with(word, '#') GROUP BY ALL"""
+
+SLIDING_COUNTS_SQL = f"""WITH {WORDS_SQL},
+t AS (SELECT CAST(floor(epoch(created_at)) AS BIGINT) AS s, word AS hashtag FROM words
+      WHERE starts_with(word, '#'))
+SELECT to_timestamp(e) AS window_end, hashtag, count(*) AS n
+FROM (SELECT unnest(range(s + 1, s + 181)) AS e, hashtag FROM t) GROUP BY ALL"""
+
+WINDOW_TOP_K_SQL = f"""SELECT window_end, rank, hashtag, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, hashtag) AS INT) AS rank
+  FROM ({SLIDING_COUNTS_SQL})) WHERE rank <= 10"""
+
+FIRST_ARRIVALS_SQL = """
+fa AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS r
+                      FROM social_posts) WHERE r = 1),
+marked AS (SELECT *, max(epoch_us(created_at)) OVER (ORDER BY epoch_us(received_at)
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM fa)"""
+
+TRENDING_HASHTAGS_EVENT_TIME_SQL = f"""WITH {FIRST_ARRIVALS_SQL},
+w AS (SELECT CAST(floor(epoch(created_at)) AS BIGINT) AS s, m,
+             list_filter(string_split({LOWER_TEXT}, ' '), lambda x: starts_with(x, '#')) AS tags
+      FROM marked WHERE text IS NOT NULL),
+t AS (SELECT s, m, unnest(tags) AS hashtag FROM w),
+e AS (SELECT unnest(range(s + 1, s + 181)) AS e, m, hashtag FROM t),
+c AS (SELECT to_timestamp(e) AS window_end, hashtag, count(*) AS n FROM e
+      WHERE m IS NULL OR e * 1000000 > m - 10000000 GROUP BY ALL)
+SELECT window_end, rank, hashtag, n FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY n DESC, hashtag) AS INT) AS rank
+  FROM c) WHERE rank <= 10"""
+
+LATE_POST_AUDIT_SQL = f"""WITH {FIRST_ARRIVALS_SQL}
+SELECT post_id, created_at, received_at, (m - epoch_us(created_at)) / 1e6 AS lateness_seconds
+FROM marked
+WHERE m IS NOT NULL AND (CAST(floor(epoch(created_at)) AS BIGINT) + 180) * 1000000 <= m - 10000000"""
+
+STREAM_PREVIEW_SQL = """SELECT batch_second, rank, post_id, text FROM (
+  SELECT to_timestamp(floor(epoch(received_at))) AS batch_second, post_id, text,
+         CAST(row_number() OVER (PARTITION BY floor(epoch(received_at))
+                                 ORDER BY post_id, received_at) AS INT) AS rank
+  FROM social_posts) WHERE rank <= 10"""
+
+POST_TEXT_SQL = "SELECT post_id, received_at, text FROM social_posts"
+
+ARRIVAL_SLIDING_COUNTS_SQL = f"""WITH
+wl AS (SELECT CAST(floor(epoch(received_at)) AS BIGINT) AS s,
+              list_filter(string_split({LOWER_TEXT}, ' '), lambda x: starts_with(x, '#')) AS tags
+       FROM social_posts WHERE text IS NOT NULL),
+t AS (SELECT s, unnest(tags) AS hashtag FROM wl)
+SELECT to_timestamp(e) AS window_end, hashtag, count(*) AS n
+FROM (SELECT unnest(range(s + 1, s + 181)) AS e, hashtag FROM t) GROUP BY ALL"""

@@ -82,3 +82,54 @@ def run_regression_job(spark: SparkSession, lines: DataFrame, out_dir: str,
 
 def regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_regression_job(spark, _lines(spark, base_dir), job_dir(spark, "regression"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+WS_CHARS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+DECIMAL_RE2 = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PARSED_LINES_SQL = rf"""
+f AS (SELECT line_id, line, string_split(line, ',') AS parts FROM spend_lines),
+v AS (SELECT line_id, line, len(parts) AS k,
+        CASE WHEN regexp_full_match(trim(parts[1], {WS_CHARS}), '{DECIMAL_RE2}')
+             THEN TRY_CAST(trim(parts[1], {WS_CHARS}) AS DOUBLE) END AS l0,
+        CASE WHEN len(parts) >= 2 AND regexp_full_match(trim(parts[2], {WS_CHARS}), '{DECIMAL_RE2}')
+             THEN TRY_CAST(trim(parts[2], {WS_CHARS}) AS DOUBLE) END AS f0
+      FROM f),
+parsed AS (SELECT line_id, line,
+  CASE WHEN isfinite(l0) THEN l0 END AS label, CASE WHEN isfinite(f0) THEN f0 END AS feature, k
+  FROM v),
+points AS (SELECT line_id, label, feature,
+  CASE WHEN ('0x' || substr(md5('split:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT
+            / 4294967296.0 < 0.5 THEN 'train' ELSE 'test' END AS side
+  FROM parsed WHERE k >= 2 AND label IS NOT NULL AND feature IS NOT NULL)"""
+
+LABELED_POINTS_SQL = f"WITH {PARSED_LINES_SQL} SELECT line_id, label, feature FROM points"
+LABELED_POINT_REJECTS_SQL = f"""WITH {PARSED_LINES_SQL}
+SELECT line_id, line, CASE WHEN k < 2 THEN 'too_few_fields' WHEN label IS NULL THEN 'bad_label'
+                           ELSE 'bad_feature' END AS reason
+FROM parsed WHERE k < 2 OR label IS NULL OR feature IS NULL"""
+TRAIN_TEST_SPLIT_SQL = f"WITH {PARSED_LINES_SQL} SELECT line_id, side FROM points"
+
+# The exact one-feature elastic-net optimum (lambda 0.3, alpha 0.8) from population moments.
+FIT_SQL = f"""{PARSED_LINES_SQL},
+mo AS (SELECT count(*) AS n, avg(feature) AS mx, avg(label) AS my, stddev_pop(feature) AS sx,
+              stddev_pop(label) AS sy, covar_pop(feature, label) AS cxy
+       FROM points WHERE side = 'train'),
+fit AS (SELECT n AS n_train,
+  sign(cxy / sx) * greatest(abs(cxy / sx) - 0.3 * 0.8, 0) / (sx * (1 + 0.3 * (1 - 0.8) / sy)) AS slope,
+  mx, my FROM mo),
+model AS (SELECT n_train, slope, my - slope * mx AS intercept FROM fit)"""
+REGRESSION_FIT_SQL = f"WITH {FIT_SQL} SELECT n_train, slope, intercept FROM model"
+PREDICTION_SQL = "((SELECT intercept FROM model) + (SELECT slope FROM model) * feature)"
+REGRESSION_PREDICT_SQL = f"""WITH {FIT_SQL}
+SELECT line_id, {PREDICTION_SQL} AS prediction, label FROM points WHERE side = 'test'"""
+REGRESSION_EVAL_SQL = f"""WITH {FIT_SQL}
+SELECT count(*) AS n_test, sqrt(avg(power({PREDICTION_SQL} - label, 2))) AS rmse
+FROM points WHERE side = 'test'"""
+REGRESSION_JOB_SQL = f"""WITH {FIT_SQL}
+SELECT line_id, label, feature, {PREDICTION_SQL} AS prediction FROM points WHERE side = 'test'"""
+REGRESSION_STREAM_SCORE_SQL = f"""WITH {FIT_SQL}
+SELECT line_id, feature, {PREDICTION_SQL} AS prediction FROM points"""
+TEXT_LINE_SCAN_SQL = "SELECT line_id, line FROM spend_lines"
