@@ -55,7 +55,9 @@ def run_click_csv_files_job(spark: SparkSession, csv_path: str, out_dir: str) ->
     """The same job reading export files directly with Spark's CSV reader."""
     from ..sources.click_csv import read_click_csv
     df = read_click_csv(spark, csv_path)
-    rejects = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
+    # Spark refuses a query of the corrupt-record column alone, so keep the fields too.
+    rejects = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"),
+                                                          *CLICK_FIELDS)
     rows = df.where(F.col(CORRUPT).isNull()).select(*CLICK_FIELDS)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine_lines")
     valid = C.normalize(rows.where(C.is_valid_click()))
