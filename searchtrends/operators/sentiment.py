@@ -16,42 +16,36 @@ from ..functions.labels import clamp_score, sentiment_label
 from ..functions.text import is_blank, letter_tokens, longest_index, sentences, text_reject_reason
 from .clicks import fail_on_reject
 
-# Lexicons up to this many terms are shipped inside the plan as a map literal.
-MAX_INLINE_LEXICON = 200_000
+# Lexicons up to this many terms are broadcast to every task; larger ones are joined
+# with a shuffle.  A term and a small weight take well under 100 bytes.
+MAX_BROADCAST_TERMS = 2_000_000
 
 
 class Lexicon:
-    """A (term, weight) table prepared for scoring token arrays."""
-
-    def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_LEXICON):
-        self.table = table.select(F.lower("term").alias("term"), F.col("weight").cast("int"))
-        n = self.table.count()
-        self.inline = n <= max_inline
-        self._map = None
-        if self.inline:
-            rows = self.table.where(F.col("term").isNotNull() & F.col("weight").isNotNull()) \
-                .collect()
-            terms = [r["term"] for r in rows]
-            weights = [int(r["weight"]) for r in rows]
-            self._map = (F.map_from_arrays(F.array(*[F.lit(t) for t in terms]),
-                                           F.array(*[F.lit(w) for w in weights]))
-                         if terms else F.create_map().cast("map<string,int>"))
-
-    def weight_sum(self, tokens: Column) -> Column:
-        """Sum of weights of the tokens that are lexicon terms (inline path only)."""
-        m = self._map
-        return F.aggregate(tokens, F.lit(0),
-                           lambda acc, t: acc + F.coalesce(F.element_at(m, t), F.lit(0)))
+    """A (term, weight) table prepared for scoring texts.
+
+    Scoring explodes the letter tokens of each row, joins them to the lexicon
+    (broadcast when its size allows) and sums the weights back per row key,
+    carrying the row's other columns through.  When rows arrive
+    hash-partitioned by their first key - distinct posts are, by post_id - the
+    re-aggregation reuses that partitioning and adds no shuffle.
+    """
+
+    def __init__(self, table: DataFrame, max_broadcast: int = MAX_BROADCAST_TERMS):
+        self.table = (table.select(F.lower("term").alias("_term"), F.col("weight").cast("int"))
+                      .where(F.col("_term").isNotNull() & F.col("weight").isNotNull()))
+        self.broadcast = self.table.count() <= max_broadcast
 
     def score(self, df: DataFrame, text_col: str, keys: list[str], out: str = "weights") -> DataFrame:
         """Adds ``out`` = sum of lexicon weights over the letter tokens of ``text_col``."""
-        if self.inline:
-            return df.withColumn(out, self.weight_sum(letter_tokens(F.col(text_col))))
-        toks = df.select(*keys, F.explode_outer(letter_tokens(F.col(text_col))).alias("_tok"))
-        summed = (toks.join(self.table, toks["_tok"] == self.table["term"], "left")
-                  .groupBy(*keys)
-                  .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias(out)))
-        return df.join(summed, keys, "left").fillna({out: 0})
+        carry = [c for c in df.columns if c not in keys]
+        lex = F.broadcast(self.table) if self.broadcast else self.table
+        toks = df.select("*", F.explode_outer(letter_tokens(F.col(text_col))).alias("_tok"))
+        joined = toks.join(lex, toks["_tok"] == lex["_term"], "left")
+        return (joined.groupBy(*keys)
+                .agg(*[F.any_value(c).alias(c) for c in carry],
+                     F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias(out))
+                .select(*df.columns, out))
 
 
 def valid_texts(posts: DataFrame, strict: bool = False) -> DataFrame:

@@ -81,7 +81,7 @@ def sentence_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_label_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unclamped whole-text score per post and its label (null off the 0-4 scale)."""
-    posts = _usable(spark, base_dir)
+    posts = _usable(spark, base_dir).select("post_id", "text")
     s = S.scored(posts, _lexicon(spark, base_dir), "text", ["post_id"], clamp=False)
     return s.select("post_id", F.col("score").alias("raw_score"), "label")
 
@@ -98,10 +98,10 @@ def sentiment_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per (hashtag, label); a hashtag counts once per post."""
-    labelled = S.main_sentiment(_distinct(spark, base_dir, "text"), _lexicon(spark, base_dir),
-                                keep=("post_id", "text"))
-    tags = labelled.select(F.explode(F.array_distinct(hashtags(F.col("text")))).alias("hashtag"),
-                           "label")
+    posts = _distinct(spark, base_dir, "text").withColumn(
+        "tags", F.array_distinct(hashtags(F.col("text"))))
+    labelled = S.main_sentiment(posts, _lexicon(spark, base_dir), keep=("post_id", "tags"))
+    tags = labelled.select(F.explode("tags").alias("hashtag"), "label")
     return tags.groupBy("hashtag", "label").agg(F.count(F.lit(1)).alias("posts"))
 
 

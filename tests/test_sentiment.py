@@ -23,7 +23,7 @@ def lexicon(spark):
 
 @pytest.fixture(scope="module")
 def joined_lexicon(spark):
-    return S.Lexicon(spark.createDataFrame(TEST_LEXICON, "term string, weight int"), max_inline=0)
+    return S.Lexicon(spark.createDataFrame(TEST_LEXICON, "term string, weight int"), max_broadcast=0)
 
 
 def posts(spark, texts):
