@@ -69,3 +69,31 @@ def click_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole job from raw export lines to per-(query, day) click counts."""
     rows, rejects = parse_export_lines(_lines(spark, base_dir))
     return run_click_csv_job(spark, rows, rejects, job_dir(spark, "click-csv"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+EXPORT_FIELDS_SQL = r"""
+l AS (SELECT file_name, line_no, regexp_replace(line, '\r+$', '') AS line FROM click_export_lines),
+d AS (SELECT * FROM l WHERE line_no > 1 AND regexp_matches(line, '[^ \t\n\x0B\f\r]')),
+f AS (SELECT *, regexp_extract_all(';' || line, ';((?:[^;"]+|"[^"]*(?:"|$))*)', 1) AS raw FROM d),
+parsed AS (SELECT file_name, line_no, line,
+  list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                     THEN replace(x[2:-2], '""', '"') ELSE x END) AS fields
+  FROM f)"""
+
+CLICK_CSV_SCAN_SQL = f"""WITH {EXPORT_FIELDS_SQL}
+SELECT file_name, line_no, fields[1] AS "user", fields[2] AS sku, fields[3] AS category,
+       fields[4] AS query, fields[5] AS click_time, fields[6] AS query_time, fields[7] AS city,
+       fields[8] AS country, fields[9] AS location, fields[10] AS time_spent
+FROM parsed WHERE len(fields) = 10"""
+
+CLICK_CSV_REJECTS_SQL = f"""WITH {EXPORT_FIELDS_SQL}
+SELECT file_name, line_no, line, CAST(len(fields) AS INT) AS fields FROM parsed WHERE len(fields) <> 10"""
+
+CLICK_CSV_JOB_SQL = rf"""WITH {EXPORT_FIELDS_SQL},
+r AS (SELECT fields[4] AS query, fields[5] AS click_time, fields[10] AS time_spent
+      FROM parsed WHERE len(fields) = 10)
+SELECT regexp_replace(lower(replace(query, 'İ', 'i̇')), '(\p{{L}})σ([^\p{{L}}]|$)', '\1ς\2', 'g') AS query,
+       substr(click_time, 1, 10) AS date_partition, count(*) AS n
+FROM r WHERE query <> '' AND time_spent <> '' AND length(click_time) >= 10 GROUP BY ALL"""

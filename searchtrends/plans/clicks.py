@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from ..operators import clicks as C
 from ..operators.rankings import top_k, top_k_per_group
+from ..functions.keyed import poisson_thresholds
 from ..operators.sampling import keyed_poisson_sample, keyed_poisson_weights, random_sample
 from ..session import job_dir
 from ..sources.archive import append_archive, overwrite_archive_days, read_archive
@@ -395,3 +396,27 @@ CLICK_ARCHIVE_DAY_SCAN_SQL = f"""
 WITH {VALID_CLICKS_SQL}
 SELECT query, click_time, time_spent, date_partition FROM valid
 WHERE date_partition BETWEEN '2026-03-10' AND '2026-03-16'"""
+
+CLICK_DEDUP_SQL = "SELECT DISTINCT ON (click_id) * FROM search_clicks"
+
+# Copies of a click in the keyed sample at the default fraction: the number of
+# Poisson CDF values (mean 0.001) that the keyed draw u reaches.
+SAMPLE_COPIES_SQL = " + ".join(
+    f"CASE WHEN u >= {cdf!r} THEN 1 ELSE 0 END" for cdf in poisson_thresholds(0.001))
+
+KEYED_SAMPLE_SQL = f"""{VALID_CLICKS_SQL},
+drawn AS (SELECT *, ('0x' || substr(md5('sample:' || CAST(click_id AS VARCHAR)), 1, 8))::UBIGINT
+                    / 4294967296.0 AS u FROM valid),
+sampled AS (SELECT *, {SAMPLE_COPIES_SQL} AS copies FROM drawn)"""
+
+CLICK_SAMPLE_SQL = f"""WITH {KEYED_SAMPLE_SQL}
+SELECT click_id, CAST(unnest(range(1, copies + 1)) AS INT) AS copy, query, click_time, time_spent,
+       date_partition
+FROM sampled WHERE copies > 0"""
+
+TOP_QUERIES_SAMPLED_SQL = f"""WITH {KEYED_SAMPLE_SQL},
+c AS (SELECT query, date_partition, CAST(sum(copies) AS BIGINT) AS n FROM sampled WHERE copies > 0
+      GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, query, date_partition) AS INT) AS rank,
+       query, date_partition, n
+FROM c ORDER BY n DESC, query, date_partition LIMIT 10"""

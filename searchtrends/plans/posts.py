@@ -370,3 +370,29 @@ wl AS (SELECT CAST(floor(epoch(received_at)) AS BIGINT) AS s,
 t AS (SELECT s, unnest(tags) AS hashtag FROM wl)
 SELECT to_timestamp(e) AS window_end, hashtag, count(*) AS n
 FROM (SELECT unnest(range(s + 1, s + 181)) AS e, hashtag FROM t) GROUP BY ALL"""
+
+POST_SENTIMENT_JOB_SQL = (f"WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL} "
+                          "SELECT post_id, sentence, score, label FROM labelled")
+
+SENTIMENT_LABEL_SQL = rf"""WITH {USABLE_POSTS_SQL},
+raw AS (SELECT x.post_id, CAST(2 + coalesce((
+    SELECT sum(l.weight) FROM (SELECT unnest(regexp_extract_all(x.text, '\p{{L}}+')) AS t) tk
+    JOIN sentiment_lexicon l ON l.term = {LOWER_TOKEN}), 0) AS INT) AS raw_score FROM up x)
+SELECT post_id, raw_score, CASE WHEN raw_score IN (0, 1) THEN 'NEGATIVE' WHEN raw_score = 2
+  THEN 'NEUTRAL' WHEN raw_score IN (3, 4) THEN 'POSITIVE' END AS label FROM raw"""
+
+HASHTAG_SENTIMENT_SQL = f"""WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL},
+tags AS (SELECT post_id, unnest(list_distinct(list_filter(string_split({LOWER_TEXT}, ' '),
+                                                          lambda x: starts_with(x, '#')))) AS hashtag
+         FROM up)
+SELECT t.hashtag, l.label, count(*) AS posts FROM tags t JOIN labelled l USING (post_id)
+GROUP BY t.hashtag, l.label"""
+
+TOPIC_SENTIMENT_TREND_SQL = f"""WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL},
+topic AS (SELECT post_id, to_timestamp(floor(epoch(created_at) / 60) * 60) AS minute FROM up
+          WHERE len(list_filter(string_split({LOWER_TEXT}, ' '), lambda x: starts_with(x, '#')
+                AND (contains(x, 'btc') OR contains(x, 'bitcoin')))) > 0)
+SELECT minute, count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral,
+       count(*) FILTER (WHERE label = 'NEGATIVE') AS negative
+FROM topic JOIN labelled USING (post_id) GROUP BY minute"""
