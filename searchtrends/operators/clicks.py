@@ -64,8 +64,14 @@ def fail_on_reject(df: DataFrame, reason_col: str = "reason", what: str = "row")
 
 
 def dedup_clicks(clicks: DataFrame) -> DataFrame:
-    """One row per click_id.  Copies are exact, so any row of a key will do."""
-    return clicks.dropDuplicates(["click_id"])
+    """One row per click_id.
+
+    Repeated deliveries are exact copies of the whole row, so removing equal
+    rows leaves each click_id once.  ``distinct`` plans a code-generated hash
+    aggregate with map-side combine (``dropDuplicates`` on the key alone would
+    need a sort-based ``first`` per column).
+    """
+    return clicks.distinct()
 
 
 def normalize(clicks: DataFrame) -> DataFrame:

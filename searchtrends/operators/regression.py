@@ -88,8 +88,21 @@ def fit_mllib(train: DataFrame, reg_param: float = REG_PARAM, elastic_net: float
 
 
 def fit_line(train: DataFrame, reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET,
-             max_iter: int = MAX_ITER, tol: float = TOL) -> LineModel:
-    """Fits the elastic-net line with MLlib and returns its two coefficients."""
+             max_iter: int = MAX_ITER, tol: float = TOL, method: str = "exact") -> LineModel:
+    """Fits the elastic-net line of label on feature and returns its coefficients.
+
+    ``exact`` solves the one-feature problem in closed form from moments that
+    one aggregation pass collects, so the data is read once instead of once per
+    optimiser iteration; ``mllib`` runs MLlib's iterative solver (at most
+    ``max_iter`` iterations, tolerance ``tol``).  Both give the same optimum.
+    """
+    if method == "exact":
+        r = closed_form_line(train, reg_param, elastic_net).first()
+        if not r["n_train"]:
+            return LineModel(0.0, float("nan"), 0)
+        slope = float(r["slope"]) if r["slope"] is not None else 0.0
+        intercept = float(r["intercept"]) if r["intercept"] is not None else float("nan")
+        return LineModel(slope, intercept, int(r["n_train"]))
     n = train.count()
     if n == 0:
         return LineModel(0.0, float("nan"), 0)

@@ -207,9 +207,13 @@ def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFr
 
 # --- event-time trend board, exact replay ----------------------------------------------
 
-def with_arrival_watermark(first: DataFrame) -> DataFrame:
-    """Adds ``seen_max``: the greatest created_at among rows received strictly earlier."""
-    return prior_max(first, "received_at", "created_at", "seen_max")
+def with_arrival_watermark(first: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """Adds ``seen_max``: the greatest created_at among rows received strictly earlier.
+
+    ``arrivals`` (any rows with received_at, e.g. the raw table) cuts the
+    arrival ranges without recomputing ``first``.
+    """
+    return prior_max(first, "received_at", "created_at", "seen_max", cut_source=arrivals)
 
 
 def _cutoff_second(seen_max, delay: int):
@@ -219,14 +223,14 @@ def _cutoff_second(seen_max, delay: int):
 
 
 def event_time_counts(first: DataFrame, length: int = WINDOW_SECONDS,
-                      delay: int = WATERMARK_SECONDS) -> DataFrame:
+                      delay: int = WATERMARK_SECONDS, arrivals: DataFrame | None = None) -> DataFrame:
     """Window counts by writing time, dropping each row's contributions to windows
     already closed by the watermark it met on arrival (slide of one second).
 
     Rows are pre-aggregated per (second, first open window end, hashtag), so the
     expansion into windows works on pane counts, not on single posts.
     """
-    marked = with_arrival_watermark(first)
+    marked = with_arrival_watermark(first, arrivals)
     sec = W.epoch_second(F.col("created_at"))
     first_end = F.greatest(sec + F.lit(1),
                            F.coalesce(_cutoff_second(F.col("seen_max"), delay) + F.lit(1), F.lit(0)))
@@ -243,16 +247,17 @@ def event_time_counts(first: DataFrame, length: int = WINDOW_SECONDS,
 def trending_hashtags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten hashtags per writing-time window with a 10 s watermark, as replayed
     arrival by arrival (each post_id at its first arrival)."""
-    first = P.first_arrivals(_posts(spark, base_dir).select("post_id", "created_at",
-                                                           "received_at", "text"))
-    return W.window_top_k(event_time_counts(first), TOP_K)
+    raw = _posts(spark, base_dir)
+    first = P.first_arrivals(raw.select("post_id", "created_at", "received_at", "text"))
+    return W.window_top_k(event_time_counts(first, arrivals=raw), TOP_K)
 
 
 def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SECONDS,
                     delay: int = WATERMARK_SECONDS) -> DataFrame:
     """Posts whose every window had closed before they arrived, with their lateness."""
-    first = P.first_arrivals(_posts(spark, base_dir).select("post_id", "created_at", "received_at"))
-    marked = with_arrival_watermark(first)
+    raw = _posts(spark, base_dir)
+    first = P.first_arrivals(raw.select("post_id", "created_at", "received_at"))
+    marked = with_arrival_watermark(first, raw)
     sec = W.epoch_second(F.col("created_at"))
     last_end_micros = (sec + F.lit(length)) * F.lit(W.MICROS)
     closed_micros = F.unix_micros("seen_max") - F.lit(delay * W.MICROS)

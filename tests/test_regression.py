@@ -22,8 +22,9 @@ def test_mllib_fit_matches_closed_form(spark):
     pts = spark.range(0, 2000).select(
         F.col("id").alias("line_id"), (F.col("id") % 97 / 10.0).alias("feature"))
     pts = pts.withColumn("label", 3 - 2 * F.col("feature") + F.sin(F.col("line_id")))
-    model = R.fit_line(pts)
+    model = R.fit_line(pts, method="mllib")
     exact = R.closed_form_line(pts).first()
+    assert R.fit_line(pts) == R.LineModel(exact.slope, exact.intercept, exact.n_train)
     assert model.n_train == exact.n_train == 2000
     assert model.slope == pytest.approx(exact.slope, rel=1e-6)
     assert model.intercept == pytest.approx(exact.intercept, rel=1e-6)
