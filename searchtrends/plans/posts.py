@@ -12,6 +12,7 @@ from ..operators import sentiment as S
 from ..operators import terms as T
 from ..operators import windows as W
 from ..operators.prefix import prior_max
+from ..operators.rankings import top_k_per_group
 from ..session import job_dir
 from ..sources.tables import read_table
 from .clicks import heavy_hitters
@@ -194,17 +195,21 @@ def hashtag_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFram
     return heavy_hitters(tags, "hashtag")
 
 
-def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFrame:
-    """Per one-second micro-batch of arrivals: its ten smallest post_ids with texts."""
-    from ..operators.rankings import top_k_per_group
-    posts = _posts(spark, base_dir).select(
-        "post_id", "received_at", "text",
-        W.truncate_ts(F.col("received_at"), 1).alias("batch_second"))
-    ranked = top_k_per_group(posts, ["batch_second"],
+def preview_per_second(posts: DataFrame, rows: int = 10) -> DataFrame:
+    """(batch_second, rank, post_id, text): the first rows of each arrival second,
+    by post_id (copies by received_at), as a one-second micro-batch shows them."""
+    stamped = posts.select("post_id", "received_at", "text",
+                           W.truncate_ts(F.col("received_at"), 1).alias("batch_second"))
+    ranked = top_k_per_group(stamped, ["batch_second"],
                              [F.col("post_id").asc(), F.col("received_at").asc()], rows)
     return ranked.select("batch_second", "rank", "post_id", "text")
 
 
+def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFrame:
+    """Per one-second micro-batch of arrivals: its ten smallest post_ids with texts."""
+    return preview_per_second(_posts(spark, base_dir), rows)
+
+
 # --- event-time trend board, exact replay ----------------------------------------------
 
 def with_arrival_watermark(first: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
