@@ -42,9 +42,10 @@ class Lexicon:
         lex = F.broadcast(self.table) if self.broadcast else self.table
         toks = df.select("*", F.explode_outer(letter_tokens(F.col(text_col))).alias("_tok"))
         joined = toks.join(lex, toks["_tok"] == lex["_term"], "left")
-        return (joined.groupBy(*keys)
-                .agg(*[F.any_value(c).alias(c) for c in carry],
-                     F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias(out))
+        # The carried columns depend on the keys, so grouping by them too changes
+        # nothing but keeps the aggregate hash-based.
+        return (joined.groupBy(*keys, *carry)
+                .agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias(out))
                 .select(*df.columns, out))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import NEGATIVE, NEUTRAL, POSITIVE
@@ -183,6 +183,26 @@ def hashtag_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.tumbling_counts(_written_tags(spark, base_dir), 60, out="minute")
 
 
+def rising_hashtags(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """Per minute of writing time, the hashtags whose count grew most over the minute before.
+
+    n_prev is the hashtag's count in the previous calendar minute (0 if none);
+    the previous minute comes from ``lag`` over each hashtag's minutes, one
+    shuffle on hashtag of already aggregated rows.
+    """
+    counts = W.tumbling_counts(_written_tags(spark, base_dir), 60, out="minute")
+    w = Window.partitionBy("hashtag").orderBy("minute")
+    prev = (counts.withColumn("_pm", F.lag("minute").over(w))
+            .withColumn("_pn", F.lag("n").over(w)))
+    step = F.unix_micros("minute") - F.unix_micros("_pm")
+    grown = prev.select("minute", "hashtag", "n",
+                        F.when(step == F.lit(60 * W.MICROS), F.col("_pn")).otherwise(F.lit(0))
+                        .cast("long").alias("n_prev"))
+    grown = grown.withColumn("growth", F.col("n") - F.col("n_prev"))
+    return top_k_per_group(grown, ["minute"], [F.col("growth").desc(), F.col("hashtag").asc()], k) \
+        .select("minute", "rank", "hashtag", "n", "n_prev", "growth")
+
+
 def distinct_hashtags_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     tags = _written_tags(spark, base_dir)
     return (tags.groupBy(W.truncate_ts(F.col("ts"), 3600).alias("hour"))
@@ -215,10 +235,11 @@ def stream_preview(spark: SparkSession, base_dir: str, rows: int = 10) -> DataFr
 def with_arrival_watermark(first: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Adds ``seen_max``: the greatest created_at among rows received strictly earlier.
 
-    ``arrivals`` (any rows with received_at, e.g. the raw table) cuts the
-    arrival ranges without recomputing ``first``.
+    ``arrivals`` - the raw rows, re-deliveries included - gives the per-range
+    maxima without recomputing ``first`` (a re-delivery repeats the created_at
+    of an earlier arrival, so it changes no maximum).
     """
-    return prior_max(first, "received_at", "created_at", "seen_max", cut_source=arrivals)
+    return prior_max(first, "received_at", "created_at", "seen_max", source=arrivals)
 
 
 def _cutoff_second(seen_max, delay: int):
@@ -406,3 +427,12 @@ SELECT minute, count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
        count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral,
        count(*) FILTER (WHERE label = 'NEGATIVE') AS negative
 FROM topic JOIN labelled USING (post_id) GROUP BY minute"""
+
+RISING_HASHTAGS_SQL = f"""WITH {WORDS_SQL},
+c AS (SELECT CAST(floor(epoch(created_at) / 60) * 60 AS BIGINT) AS m, word AS hashtag, count(*) AS n
+      FROM words WHERE starts_with(word, '#') GROUP BY ALL),
+g AS (SELECT c.m, c.hashtag, c.n, coalesce(p.n, 0) AS n_prev, c.n - coalesce(p.n, 0) AS growth
+      FROM c LEFT JOIN c p ON p.hashtag = c.hashtag AND p.m = c.m - 60)
+SELECT to_timestamp(m) AS minute, rank, hashtag, n, n_prev, growth FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY m ORDER BY growth DESC, hashtag) AS INT) AS rank
+  FROM g) WHERE rank <= 10"""
