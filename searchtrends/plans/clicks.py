@@ -200,7 +200,7 @@ class ClickJobResult:
 def run_clickstream_job(spark: SparkSession, clicks: DataFrame, out_dir: str,
                         sample_fraction: float | None = None, salt: str = "sample",
                         strict: bool = False, k: int = TOP_K,
-                        files_per_day: int = 4) -> ClickJobResult:
+                        files_per_day: int | None = None) -> ClickJobResult:
     """Validate, normalise, count, rank and archive one batch of raw clicks.
 
     Writes ``quarantine`` (invalid rows with a reason), appends to ``archive``

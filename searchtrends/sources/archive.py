@@ -6,9 +6,12 @@
 * ``read_archive`` reads back with an explicit schema, so date_partition stays
   text, and a day range becomes a partition filter: only those folders are listed.
 
-Each write hash-partitions rows on (date_partition, bucket of click_id), so a
-day is written by at most ``files_per_day`` tasks and gets at most that many
-files per run, while one heavy day is still spread over several tasks.
+Writes are laid out by day with a ``REBALANCE`` hint: adaptive execution
+splits a heavy day into tasks of the advisory partition size and packs light
+days together, so a day gets about (day size / advisory size) files per run,
+however skewed the days are.  ``files_per_day`` instead fixes the layout:
+rows are hash-partitioned on (date_partition, bucket of click_id), giving each
+day at most that many files and tasks.
 """
 
 from __future__ import annotations
@@ -18,23 +21,23 @@ from pyspark.sql import functions as F
 
 from ..schemas import ARCHIVE
 
-FILES_PER_DAY = 4
-
-
-def _layout(df: DataFrame, files_per_day: int) -> DataFrame:
+def _layout(df: DataFrame, files_per_day: int | None) -> DataFrame:
     cols = [c for c in ARCHIVE.fieldNames() if c in df.columns]
+    df = df.select(*cols)
+    if files_per_day is None:
+        return df.hint("rebalance", "date_partition")
     bucket = (F.pmod(F.xxhash64("click_id"), F.lit(files_per_day)) if "click_id" in df.columns
               else F.pmod(F.xxhash64(*cols), F.lit(files_per_day)))
-    return df.select(*cols).repartition("date_partition", bucket)
+    return df.repartition("date_partition", bucket)
 
 
-def append_archive(df: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
+def append_archive(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
     """Appends normalised clicks to the archive, partitioned by date_partition."""
     (_layout(df, files_per_day).write.mode("append")
      .partitionBy("date_partition").parquet(path))
 
 
-def overwrite_archive_days(df: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
+def overwrite_archive_days(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
     """Rewrites exactly the date_partition folders present in ``df``."""
     (_layout(df, files_per_day).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
