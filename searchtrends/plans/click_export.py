@@ -71,7 +71,7 @@ def click_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_click_csv_job(spark, rows, rejects, job_dir(spark, "click-csv"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB statements ---------------------------------------------
 
 EXPORT_FIELDS_SQL = r"""
 l AS (SELECT file_name, line_no, regexp_replace(line, '\r+$', '') AS line FROM click_export_lines),

@@ -176,7 +176,7 @@ def click_sample(spark: SparkSession, base_dir: str, fraction: float = 0.001,
 
 def click_sample_random(spark: SparkSession, base_dir: str, fraction: float = 0.001,
                         seed: int = 42) -> DataFrame:
-    """Spark's seeded Poisson sample with replacement, as the original job draws it."""
+    """Spark's seeded Poisson sample with replacement (fraction 0.001 by default)."""
     return random_sample(_valid(spark, base_dir), fraction, seed)
 
 
@@ -288,7 +288,7 @@ def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFram
     return read_archive(spark, path)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB statements ---------------------------------------------
 # DuckDB lower-cases with simple mappings; the rewrites below add Unicode's full
 # mapping of dotted capital I and of final sigma, so queries compare with Spark's.
 

@@ -294,7 +294,7 @@ def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SEC
 
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB statements ---------------------------------------------
 # RE2 has no look-ahead and its \s lacks vertical tab, so white space is spelled
 # out and the sentence pattern consumes the white space after the end mark.
 # Lower-casing adds Unicode's dotted capital I and final sigma to DuckDB's.

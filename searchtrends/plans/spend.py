@@ -84,7 +84,7 @@ def regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_regression_job(spark, _lines(spark, base_dir), job_dir(spark, "regression"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results as DuckDB statements ---------------------------------------------
 
 WS_CHARS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 DECIMAL_RE2 = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

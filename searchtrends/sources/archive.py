@@ -1,6 +1,6 @@
 """The click archive: Parquet partitioned by ``date_partition`` (text).
 
-* ``append_archive`` appends, as the original job does; rerunning doubles rows.
+* ``append_archive`` appends; running a batch twice stores its rows twice.
 * ``overwrite_archive_days`` replaces only the days present in the batch
   (dynamic partition overwrite); other days stay as they were.
 * ``read_archive`` reads back with an explicit schema, so date_partition stays
