@@ -11,6 +11,7 @@ from .conftest import rows
 
 
 def clicks(spark, items):
+    """Clicks made up for the test."""
     return spark.createDataFrame(
         [(cid, "u", "s", "c", q, t, t, "x", "y", "z", "1", dt.datetime(2026, 3, d, 12))
          for cid, q, t, d in items], SEARCH_CLICKS)

@@ -10,6 +10,7 @@ HEADER = "user;sku;category;query;click_time;query_time;city;country;location;ti
 
 
 def lines(spark, items):
+    """Export lines made up for the test; some are malformed on purpose."""
     return spark.createDataFrame([("f1.csv", i + 1, s) for i, s in enumerate(items)],
                                  CLICK_EXPORT_LINES)
 

@@ -15,7 +15,7 @@ T0 = dt.datetime(2026, 3, 1, 1, 0, 0)
 
 
 def raw(spark, items):
-    """Clicks from (click_id, query, click_time, time_spent) tuples; other fields fixed."""
+    """Clicks made up for the test from (click_id, query, click_time, time_spent) tuples."""
     data = [(cid, "u1", "SKU-1", "toys", q, t, t, "City", "DE", "0,0", s, T0)
             for cid, q, t, s in items]
     return spark.createDataFrame(data, SEARCH_CLICKS)

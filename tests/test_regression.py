@@ -7,6 +7,7 @@ from .conftest import rows
 
 
 def test_parse_lines(spark):
+    # Observation lines made up for the test, several malformed on purpose.
     lines = spark.createDataFrame(
         [(1, "1.5,2,9"), (2, "1.5"), (3, "x,2"), (4, ""), (5, " -2.48 , 1.73 "), (6, "NaN,1.0"),
          (7, "1;2"), (8, "1,"), (9, "1.732e+00,-1.166e+00")], "line_id long, line string")
