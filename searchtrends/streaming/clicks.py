@@ -52,9 +52,28 @@ def start_count_upserts(updates: DataFrame, table: str, checkpoint: str, trigger
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted table: for each (query, day) the count of its latest batch."""
+def _latest(log: DataFrame) -> DataFrame:
+    return log.groupBy("query", "date_partition").agg(
+        F.max_by("n", "batch").cast("long").alias("n"), F.max("batch").alias("batch"))
+
+
+def current_counts(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
+    """The upserted table: for each (query, day) the count of its latest batch.
+
+    With a ``snapshot`` written by ``compact_counts``, only the update batches
+    after it are read (a partition filter on ``batch``).
+    """
+    log = spark.read.option("basePath", table).parquet(table)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        last = base.agg(F.max("batch")).first()[0]
+        if last is not None:
+            log = log.where(F.col("batch") > F.lit(last)).unionByName(base.select(*log.columns))
+    return _latest(log).drop("batch")
+
+
+def compact_counts(spark: SparkSession, table: str, snapshot: str) -> None:
+    """Writes the current counts, with the last batch they cover, to ``snapshot``."""
     log = spark.read.option("basePath", table).parquet(table)
-    latest = log.groupBy("query", "date_partition").agg(
-        F.max_by("n", "batch").cast("long").alias("n"))
-    return latest
+    _latest(log).select("query", "date_partition", "n", "batch") \
+        .write.mode("overwrite").parquet(snapshot)
