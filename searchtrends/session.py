@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,20 @@ def work_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one job run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Runs a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restores it.
+
+    A streaming query fixes its state partitions when it first starts (the
+    number is kept in its checkpoint), so replays start their queries inside
+    this block with a count sized for the cluster rather than the session's.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
