@@ -45,17 +45,47 @@ def window_ends(pane_start: Column, pane: int, length: int, slide: int) -> Colum
     return F.sequence(first.cast("long"), last.cast("long"), F.lit(slide).cast("long"))
 
 
+# Window ends are grouped into buckets of this many seconds for the shuffle.
+END_BUCKET_SECONDS = 3600
+
+
+def expand_by_end_bucket(panes: DataFrame, key: str, first: str, last: str, slide: int,
+                         bucket_seconds: int) -> DataFrame:
+    """Moves pane counts to the tasks that own their window ends, then expands them.
+
+    A pane's ends [first, last] fall into at most two end buckets, so each pane
+    is sent (as one row per bucket) to the task of (key, bucket) and only there
+    expanded into single window ends.  The shuffle carries pane rows, not
+    expanded rows, and a hot key is still spread over its time buckets.
+    Returns (_bucket, _end, key, _n) rows partitioned by (key, _bucket).
+    """
+    b = F.lit(bucket_seconds)
+    parts = panes.select("*", F.explode(F.sequence(F.floor(F.col(first) / b),
+                                                   F.floor(F.col(last) / b))).alias("_bucket"))
+    lo = F.greatest(F.col(first), F.col("_bucket") * b)
+    hi = F.least(F.col(last), (F.col("_bucket") + 1) * b - F.lit(slide))
+    routed = parts.select(key, "_bucket", "_n", lo.alias("_lo"), hi.alias("_hi")) \
+        .repartition(key, "_bucket")
+    return routed.select("_bucket", F.explode(F.sequence("_lo", "_hi", F.lit(slide).cast("long")))
+                         .alias("_end"), key, "_n")
+
+
 def sliding_counts(events: DataFrame, key: str = "hashtag", ts: str = "ts",
-                   length: int = 180, slide: int = 1, weight: str | None = None) -> DataFrame:
+                   length: int = 180, slide: int = 1, weight: str | None = None,
+                   bucket_seconds: int = END_BUCKET_SECONDS) -> DataFrame:
     """(window_end, key, n): occurrences per window and key, n > 0 only."""
     pane = math.gcd(length, slide)
+    bucket = max(bucket_seconds - bucket_seconds % slide, slide * math.ceil(length / slide))
     sec = epoch_second(F.col(ts))
     panes = (events.select((sec - F.pmod(sec, F.lit(pane))).alias("_pane"), key,
                            (F.col(weight) if weight else F.lit(1)).alias("_w"))
              .groupBy("_pane", key).agg(F.sum("_w").alias("_n")))
-    expanded = panes.select(F.explode(window_ends(F.col("_pane"), pane, length, slide))
-                            .alias("_end"), key, "_n")
-    return (expanded.groupBy("_end", key).agg(F.sum("_n").cast("long").alias("n"))
+    first = F.ceil((F.col("_pane") + F.lit(pane)) / F.lit(slide)) * F.lit(slide)
+    last = F.floor((F.col("_pane") + F.lit(length)) / F.lit(slide)) * F.lit(slide)
+    spans = panes.select(key, "_n", first.cast("long").alias("_first"),
+                         last.cast("long").alias("_last")).where(F.col("_first") <= F.col("_last"))
+    expanded = expand_by_end_bucket(spans, key, "_first", "_last", slide, bucket)
+    return (expanded.groupBy("_bucket", "_end", key).agg(F.sum("_n").cast("long").alias("n"))
             .select(second_to_ts(F.col("_end")).alias("window_end"), key, "n")
             .where(F.col("n") > 0))
 

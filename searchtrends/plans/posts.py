@@ -263,10 +263,11 @@ def event_time_counts(first: DataFrame, length: int = WINDOW_SECONDS,
     tags = marked.select(sec.alias("_s"), first_end.alias("_e0"),
                          F.explode(hashtags(F.col("text"))).alias("hashtag"))
     panes = (tags.where(F.col("_e0") <= F.col("_s") + F.lit(length))
-             .groupBy("_s", "_e0", "hashtag").agg(F.count(F.lit(1)).alias("_n")))
-    ends = panes.select(F.explode(F.sequence("_e0", F.col("_s") + F.lit(length))).alias("_end"),
-                        "hashtag", "_n")
-    return (ends.groupBy("_end", "hashtag").agg(F.sum("_n").cast("long").alias("n"))
+             .groupBy("_s", "_e0", "hashtag").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_last", F.col("_s") + F.lit(length)))
+    ends = W.expand_by_end_bucket(panes, "hashtag", "_e0", "_last", 1,
+                                  max(W.END_BUCKET_SECONDS, length))
+    return (ends.groupBy("_bucket", "_end", "hashtag").agg(F.sum("_n").cast("long").alias("n"))
             .select(W.second_to_ts(F.col("_end")).alias("window_end"), "hashtag", "n"))
 
 
