@@ -145,3 +145,36 @@ def is_calendar_day(day: Column) -> Column:
     parsed = F.try_to_date(day, "yyyy-MM-dd")
     return (day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed.isNotNull()
             & (F.date_format(parsed, "yyyy-MM-dd") == day))
+
+
+CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def clock_seconds(text: Column) -> Column:
+    """Seconds since the epoch of a 'yyyy-MM-dd HH:mm:ss' text read as UTC, else null.
+
+    Built from the calendar day and the clock fields, so no session time zone
+    or daylight-saving shift enters the result.
+    """
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    h, m, s = (F.substring(text, p, 2).cast("int") for p in (12, 15, 18))
+    ok = text.rlike(CLOCK_PATTERN) & (h < 24) & (m < 60) & (s < 60)
+    return F.when(ok & day.isNotNull(),
+                  F.unix_date(day).cast("long") * 86400 + h * 3600 + m * 60 + s)
+
+
+def click_delay_daily(raw: DataFrame) -> DataFrame:
+    """Per day: valid clicks, clicks with a usable delay, mean and max delay in seconds.
+
+    The delay is click_time - query_time when both are 'yyyy-MM-dd HH:mm:ss'
+    texts and the click does not precede the query.
+    """
+    base = raw.select("click_id", "query", "click_time", "time_spent", "query_time") \
+        .where(is_valid_click())
+    delays = dedup_clicks(base).select(
+        F.substring("click_time", 1, 10).alias("date_partition"),
+        (clock_seconds(F.col("click_time")) - clock_seconds(F.col("query_time"))).alias("_d"))
+    usable = F.when(F.col("_d") >= 0, F.col("_d"))
+    return delays.groupBy("date_partition").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count(usable).alias("timed"),
+        F.avg(usable).alias("mean_delay_seconds"), F.max(usable).alias("max_delay_seconds"))

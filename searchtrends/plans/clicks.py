@@ -129,6 +129,11 @@ def query_time_spent_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.time_spent_daily(_valid(spark, base_dir))
 
 
+def query_click_delay_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from issuing a query to clicking a result, per day of the click."""
+    return C.click_delay_daily(_raw(spark, base_dir))
+
+
 # --- approximate summaries -------------------------------------------------------------
 
 def query_distinct_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -420,3 +425,17 @@ c AS (SELECT query, date_partition, CAST(sum(copies) AS BIGINT) AS n FROM sample
 SELECT CAST(row_number() OVER (ORDER BY n DESC, query, date_partition) AS INT) AS rank,
        query, date_partition, n
 FROM c ORDER BY n DESC, query, date_partition LIMIT 10"""
+
+QUERY_CLICK_DELAY_DAILY_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (click_id) click_id, click_time, query_time FROM search_clicks
+           WHERE query <> '' AND time_spent <> '' AND length(click_time) >= 10),
+d AS (SELECT substr(click_time, 1, 10) AS date_partition,
+        CASE WHEN regexp_full_match(click_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              AND regexp_full_match(query_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN epoch(try_strptime(click_time, '%Y-%m-%d %H:%M:%S'))
+                  - epoch(try_strptime(query_time, '%Y-%m-%d %H:%M:%S')) END AS dl
+      FROM v)
+SELECT date_partition, count(*) AS clicks, count(CASE WHEN dl >= 0 THEN dl END) AS timed,
+       avg(CASE WHEN dl >= 0 THEN dl END) AS mean_delay_seconds,
+       CAST(max(CASE WHEN dl >= 0 THEN dl END) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY date_partition"""

@@ -203,6 +203,21 @@ def rising_hashtags(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataF
         .select("minute", "rank", "hashtag", "n", "n_prev", "growth")
 
 
+def top_authors_hourly(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Per hour of writing time, the k accounts with the most posts and their share.
+
+    A single account flooding the feed distorts every trend board; this is the
+    check for it.  Posts count once per post_id.
+    """
+    posts = _distinct(spark, base_dir, "author_id", "created_at") \
+        .withColumn("hour", W.truncate_ts(F.col("created_at"), 3600))
+    per_author = posts.groupBy("hour", "author_id").agg(F.count(F.lit(1)).alias("posts"))
+    totals = per_author.withColumn("_total", F.sum("posts").over(Window.partitionBy("hour")))
+    ranked = top_k_per_group(totals, ["hour"], [F.col("posts").desc(), F.col("author_id").asc()], k)
+    return ranked.select("hour", "rank", "author_id", "posts",
+                         (F.col("posts") / F.col("_total")).alias("share"))
+
+
 def distinct_hashtags_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     tags = _written_tags(spark, base_dir)
     return (tags.groupBy(W.truncate_ts(F.col("ts"), 3600).alias("hour"))
@@ -437,3 +452,11 @@ g AS (SELECT c.m, c.hashtag, c.n, coalesce(p.n, 0) AS n_prev, c.n - coalesce(p.n
 SELECT to_timestamp(m) AS minute, rank, hashtag, n, n_prev, growth FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY m ORDER BY growth DESC, hashtag) AS INT) AS rank
   FROM g) WHERE rank <= 10"""
+
+TOP_AUTHORS_HOURLY_SQL = """WITH dp AS (SELECT DISTINCT ON (post_id) * FROM social_posts),
+a AS (SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS hour, author_id, count(*) AS posts
+      FROM dp GROUP BY ALL),
+t AS (SELECT *, sum(posts) OVER (PARTITION BY hour) AS total,
+             CAST(row_number() OVER (PARTITION BY hour ORDER BY posts DESC, author_id) AS INT) AS rank
+      FROM a)
+SELECT hour, rank, author_id, posts, posts / total AS share FROM t WHERE rank <= 5"""

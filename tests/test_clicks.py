@@ -97,3 +97,11 @@ def test_top_k_plan_is_take_ordered(spark):
     df = spark.range(100).withColumn("n", F.col("id") % 7)
     plan = top_k(df, [F.col("n").desc(), F.col("id")], 5)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_clock_seconds_is_strict_and_zone_free(spark):
+    cases = ["2026-03-01 00:00:10", "1970-01-01 00:01:00", "2026-02-30 10:00:00",
+             "2026-03-01 24:00:00", "2026-03-01T10:00:00Z", "03/01/2026 10:00", None, "2026"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    got = [r.s for r in df.select(C.clock_seconds(F.col("t")).alias("s")).collect()]
+    assert got == [1772323210, 60, None, None, None, None, None, None]
