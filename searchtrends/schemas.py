@@ -1,7 +1,7 @@
 """Fixed schemas of the inputs and outputs.  Nothing is ever inferred."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 
 def _s(*fields):
@@ -46,8 +46,3 @@ TABLES = {
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "spend_lines": SPEND_LINES,
 }
-
-__all__ = ["ArrayType", "BooleanType", "DoubleType", "IntegerType", "LongType", "StringType",
-           "StructField", "StructType", "TimestampType", "CLICK_FIELDS", "CLICK_CSV",
-           "SEARCH_CLICKS", "CLICK_EXPORT_LINES", "SOCIAL_POSTS", "SENTIMENT_LABELS",
-           "SENTIMENT_LEXICON", "SPEND_LINES", "ARCHIVE", "TABLES"]
