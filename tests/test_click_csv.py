@@ -1,7 +1,12 @@
+import csv
+import io
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchtrends.plans.click_export import csv_daily_counts, run_click_csv_files_job
-from searchtrends.schemas import CLICK_EXPORT_LINES
+from searchtrends.schemas import CLICK_EXPORT_LINES, CLICK_FIELDS
 from searchtrends.sources.click_csv import parse_export_lines
 
 from .conftest import rows
@@ -49,3 +54,21 @@ def test_reading_export_files(spark, tmp_path):
     assert rejected.count() == 1
     archived = spark.read.parquet(str(tmp_path / "out" / "archive"))
     assert archived.where(F.col("query") == "tv").count() == 1
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ;"\tİς1')), max_size=8)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=10, max_size=10), min_size=1, max_size=40))
+def test_written_rows_parse_back(spark, records):
+    buf = io.StringIO()
+    csv.writer(buf, delimiter=";", quotechar='"', lineterminator="\n",
+               quoting=csv.QUOTE_MINIMAL).writerows(records)
+    body = buf.getvalue().split("\n")[:-1]
+    df = lines(spark, [HEADER] + body)
+    good, bad = parse_export_lines(df)
+    got = {r.line_no: [r[c] for c in CLICK_FIELDS] for r in good.collect()}
+    for i, rec in enumerate(records):
+        assert got[i + 2] == rec
+    assert bad.count() == 0
