@@ -74,13 +74,13 @@ def dedup_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.distinct()
 
 
-def normalize(clicks: DataFrame) -> DataFrame:
-    """(click_id, query, click_time, time_spent, date_partition) of valid clicks."""
+def normalize(clicks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(click_id, query, click_time, time_spent, date_partition, keep...) of valid clicks."""
     cols = [c for c in ["click_id"] if c in clicks.columns]
     return clicks.select(*cols,
                          F.lower("query").alias("query"),
                          "click_time", "time_spent",
-                         F.substring("click_time", 1, 10).alias("date_partition"))
+                         F.substring("click_time", 1, 10).alias("date_partition"), *keep)
 
 
 def valid_clicks(raw: DataFrame, strict: bool = False, dedup: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from ..operators import clicks as C
 from ..operators.rankings import top_k, top_k_per_group
 from ..functions.keyed import poisson_thresholds
 from ..operators.sampling import keyed_poisson_sample, keyed_poisson_weights, random_sample
+from ..schemas import ARCHIVE
 from ..session import job_dir
 from ..sources.archive import append_archive, overwrite_archive_days, read_archive
 from ..sources.tables import read_table
@@ -265,31 +266,41 @@ def archive_top_queries_range(spark: SparkSession, base_dir: str,
     return top_k(counts, [F.col("n").desc(), F.col("query").asc()], TOP_K).select("rank", "query", "n")
 
 
-def rewrite_archive_days(batch: DataFrame, received_so_far: DataFrame, path: str) -> None:
+def rewrite_archive_days(batch: DataFrame, received_so_far: DataFrame, path: str,
+                         normalised: bool = False) -> None:
     """Rerun-safe archiving of one batch.
 
     Every day the batch touches is rewritten with all valid clicks of that day
-    received so far; days the batch does not touch are left alone.
+    received so far; days the batch does not touch are left alone.  Inputs are
+    raw clicks, or valid normalised clicks when ``normalised`` is set.
     """
-    days = C.valid_clicks(batch).select("date_partition").distinct()
-    rows = C.valid_clicks(received_so_far).join(days, "date_partition", "left_semi")
-    overwrite_archive_days(rows, path)
+    prep = (lambda df: df) if normalised else C.valid_clicks
+    days = prep(batch).select("date_partition").distinct()
+    rows = prep(received_so_far).join(days, "date_partition", "left_semi")
+    overwrite_archive_days(rows.select(*ARCHIVE.fieldNames()), path)
 
 
 def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the rerun-safe archive once per daily batch of arrivals, then reruns the last.
 
     Batches are the clicks received on one UTC date, taken in date order; the
-    result is the archive read back.
+    result is the archive read back.  Clicks are validated and deduplicated
+    once (copies share their arrival time, so every batch sees them the same
+    way) and kept for the sequence of runs.
     """
-    raw = _raw(spark, base_dir).withColumn(
-        "_rday", F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000)
-                                       .cast("int")))
+    rday = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    raw = _raw(spark, base_dir).select("click_id", "query", "click_time", "time_spent",
+                                        "received_at")
+    deduped = C.dedup_clicks(raw.where(C.is_valid_click())).withColumn("_rday", rday)
+    valid = C.normalize(deduped, keep=("_rday",)).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{job_dir(spark, 'click-archive-days')}/archive"
-    days = [r[0] for r in raw.select("_rday").distinct().orderBy("_rday").collect()]
-    for day in days + days[-1:]:
-        rewrite_archive_days(raw.where(F.col("_rday") == F.lit(day)),
-                             raw.where(F.col("_rday") <= F.lit(day)), path)
+    try:
+        days = [r[0] for r in raw.select(rday.alias("d")).distinct().orderBy("d").collect()]
+        for day in days + days[-1:]:
+            rewrite_archive_days(valid.where(F.col("_rday") == F.lit(day)),
+                                 valid.where(F.col("_rday") <= F.lit(day)), path, normalised=True)
+    finally:
+        valid.unpersist()
     return read_archive(spark, path)
 
 
