@@ -108,3 +108,23 @@ def test_classifier_held_out_accuracy(spark, data_root):
     acc = fit.where("label = predicted").count() / n
     top = max(c for _, c in fit.groupBy("label").count().collect()) / n
     assert acc >= 0.5 and acc >= top + 0.08
+
+
+def test_classifier_scores_stream_like_batch(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from searchtrends.schemas import SOCIAL_POSTS
+    from searchtrends.sources.tables import read_table
+    from searchtrends.streaming.posts import land
+    from searchtrends.streaming.replay import read_feed, run_to_end, stage_feed
+    table = read_table(spark, sf001, "social_posts")
+    model_path = str(tmp_path / "model")
+    classifier.fit_and_save(table, read_table(spark, sf001, "sentiment_labels"), model_path)
+    model = PipelineModel.load(model_path)
+    batch = {r.post_id: r.predicted for r in classifier.score_posts(model, table).collect()}
+    feed = str(tmp_path / "feed")
+    stage_feed(table, "received_at", feed, 2)
+    run_to_end(land(classifier.score_posts(model, read_feed(spark, feed, SOCIAL_POSTS)),
+                    str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True}))
+    streamed = {r.post_id: r.predicted for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert streamed == batch and len(batch) > 0
