@@ -93,3 +93,10 @@ def test_event_time_counts_match_row_by_row_replay(spark):
                     key = (ts(e).replace(tzinfo=None), tag)
                     expected[key] = expected.get(key, 0) + 1
     assert got == sorted(((k[0], k[1], v) for k, v in expected.items()), key=repr)
+
+
+def test_prior_max_on_empty_and_single_instant(spark):
+    empty = spark.createDataFrame([], "id long, r timestamp, v long")
+    assert prior_max(empty, "r", "v", "m").count() == 0
+    same = spark.createDataFrame([(1, ts(5), 3), (2, ts(5), 9)], "id long, r timestamp, v long")
+    assert rows(prior_max(same, "r", "v", "m"), "id", "m") == [(1, None), (2, None)]
