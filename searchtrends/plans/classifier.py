@@ -19,10 +19,16 @@ def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return K.with_holdout(texts.join(K.resolve_labels(labels), "post_id"))
 
 
-def fit_and_save(posts: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
-    """Fits on the training posts, saves the model, returns labelled posts."""
+def fit_and_save(posts: DataFrame, labels: DataFrame, model_path: str) -> DataFrame | None:
+    """Fits on the training posts, saves the model, returns labelled posts.
+
+    Returns None, and saves nothing, when no post has a resolved training label.
+    """
     data = labelled_posts(posts, labels)
-    model = K.fit_classifier(data.where(~F.col("held_out")))
+    train = data.where(~F.col("held_out"))
+    if train.isEmpty():
+        return None
+    model = K.fit_classifier(train)
     model.write().overwrite().save(model_path)
     return data
 
@@ -32,6 +38,8 @@ def sentiment_classifier_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     model_path = f"{job_dir(spark, 'sentiment-model')}/model"
     data = fit_and_save(read_table(spark, base_dir, "social_posts"),
                         read_table(spark, base_dir, "sentiment_labels"), model_path)
+    if data is None:
+        return spark.createDataFrame([], "post_id long, label string, predicted string")
     model = PipelineModel.load(model_path)
     return K.predict(model, data.where(F.col("held_out"))).select("post_id", "label", "predicted")
 
@@ -45,5 +53,6 @@ def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
 def sentiment_classifier_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = read_table(spark, base_dir, "social_posts")
     model_path = f"{job_dir(spark, 'sentiment-model')}/model"
-    fit_and_save(posts, read_table(spark, base_dir, "sentiment_labels"), model_path)
+    if fit_and_save(posts, read_table(spark, base_dir, "sentiment_labels"), model_path) is None:
+        return spark.createDataFrame([], "post_id long, predicted string")
     return score_posts(PipelineModel.load(model_path), P.distinct_posts(posts.select("post_id", "text")))

@@ -296,6 +296,8 @@ def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFram
     path = f"{job_dir(spark, 'click-archive-days')}/archive"
     try:
         days = [r[0] for r in raw.select(rday.alias("d")).distinct().orderBy("d").collect()]
+        if not days:
+            return spark.createDataFrame([], ARCHIVE)
         for day in days + days[-1:]:
             rewrite_archive_days(valid.where(F.col("_rday") == F.lit(day)),
                                  valid.where(F.col("_rday") <= F.lit(day)), path, normalised=True)
