@@ -51,6 +51,7 @@ def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def sentiment_classifier_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels every usable post with the classifier learned from the human labels."""
     posts = read_table(spark, base_dir, "social_posts")
     model_path = f"{job_dir(spark, 'sentiment-model')}/model"
     if fit_and_save(posts, read_table(spark, base_dir, "sentiment_labels"), model_path) is None:

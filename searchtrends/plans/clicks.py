@@ -72,6 +72,7 @@ def click_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def query_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per (lower-cased query, day) over valid clicks, each click once."""
     return C.daily_counts(_valid(spark, base_dir))
 
 
@@ -100,6 +101,7 @@ def query_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_queries_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most clicked queries of every day, ties by query."""
     counts = C.daily_counts(_valid(spark, base_dir))
     return top_k_per_group(counts, ["date_partition"],
                            [F.col("n").desc(), F.col("query").asc()], TOP_K) \
@@ -127,6 +129,7 @@ def rising_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def query_time_spent_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, clicks with usable seconds, and total and mean seconds per (query, day)."""
     return C.time_spent_daily(_valid(spark, base_dir))
 
 
@@ -157,6 +160,7 @@ def heavy_hitters(df: DataFrame, item: str, k: int = TOP_K, tracked: int = 10_00
 
 
 def query_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most clicked queries over all days, from a bounded frequent-items sketch."""
     return heavy_hitters(_valid(spark, base_dir), "query")
 
 

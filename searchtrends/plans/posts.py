@@ -45,18 +45,22 @@ def post_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_explode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per lower-cased, space-separated word of every post, with its position."""
     return P.word_rows(_distinct(spark, base_dir, "text"))
 
 
 def hashtag_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words of every post that start with '#', with their word positions."""
     return P.hashtag_rows(_distinct(spark, base_dir, "text"))
 
 
 def topic_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hashtags of every post that mention btc or bitcoin."""
     return P.topic_rows(_distinct(spark, base_dir, "text"))
 
 
 def text_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each post's text can be scored, and why not ('null', 'empty', 'blank')."""
     return P.text_validation(_distinct(spark, base_dir, "text"))
 
 
@@ -67,14 +71,17 @@ def _usable(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
 
 
 def sentence_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per sentence of every usable post, in order."""
     return S.sentence_rows(_usable(spark, base_dir))
 
 
 def longest_sentence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable post's longest sentence (code points), the first on a tie."""
     return S.longest_sentences(_usable(spark, base_dir))
 
 
 def sentence_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sentence of every usable post with its 0-4 lexicon score and label."""
     rows = S.sentence_rows(_usable(spark, base_dir))
     return S.scored(rows, _lexicon(spark, base_dir), "sentence", ["post_id", "pos"]) \
         .select("post_id", "pos", "sentence", "score", "label")
@@ -88,11 +95,13 @@ def sentiment_label_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def main_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable post labelled by the lexicon score of its longest sentence."""
     return S.main_sentiment(_distinct(spark, base_dir, "text"), _lexicon(spark, base_dir)) \
         .select("post_id", "score", "label")
 
 
 def sentiment_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posts carry each main-sentence label."""
     labelled = S.main_sentiment(_distinct(spark, base_dir, "text"), _lexicon(spark, base_dir))
     return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("posts"))
 
@@ -140,6 +149,7 @@ def run_post_sentiment_job(spark: SparkSession, posts: DataFrame, lexicon: DataF
 
 
 def post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch sentiment job over the post table; returns the labels it wrote."""
     return run_post_sentiment_job(spark, _posts(spark, base_dir),
                                   read_table(spark, base_dir, "sentiment_lexicon"),
                                   job_dir(spark, "post-sentiment"))
@@ -148,18 +158,22 @@ def post_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- terms -----------------------------------------------------------------------------
 
 def term_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """English index terms of every usable post, in text order."""
     return T.post_terms(_distinct(spark, base_dir, "text"), "extract")
 
 
 def term_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index terms without the ones holding an ASCII digit or a dot."""
     return T.post_terms(_distinct(spark, base_dir, "text"), "filter")
 
 
 def term_stems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Porter stems of the filtered index terms of every usable post."""
     return T.post_terms(_distinct(spark, base_dir, "text"), "stems")
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corpus vocabulary: occurrences of each stem and the number of posts holding it."""
     return T.term_counts(term_stems(spark, base_dir))
 
 
@@ -176,10 +190,12 @@ def sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """The k leading hashtags of every writing-time window (180 s, sliding 1 s)."""
     return W.window_top_k(sliding_counts(spark, base_dir), k)
 
 
 def hashtag_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtag occurrences per calendar minute of writing time."""
     return W.tumbling_counts(_written_tags(spark, base_dir), 60, out="minute")
 
 
@@ -219,6 +235,7 @@ def top_authors_hourly(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
 
 
 def distinct_hashtags_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct hashtags per hour of writing time."""
     tags = _written_tags(spark, base_dir)
     return (tags.groupBy(W.truncate_ts(F.col("ts"), 3600).alias("hour"))
             .agg(F.approx_count_distinct("hashtag", rsd).cast("double").alias("distinct_hashtags")))

@@ -24,14 +24,17 @@ def text_line_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labeled_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed (label, feature) points of every parseable observation line."""
     return R.labeled_points(_lines(spark, base_dir))
 
 
 def labeled_point_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observation lines that cannot be parsed, with the first reason."""
     return R.rejected_lines(_lines(spark, base_dir))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed train/test side of every point."""
     return _split(spark, base_dir).select("line_id", "side")
 
 
@@ -49,6 +52,7 @@ def regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of the fitted line for the held-out points, beside their labels."""
     split, m = _fit(spark, base_dir)
     test = split.where(F.col("side") == "test")
     return test.select("line_id", m.predict(F.col("feature")).alias("prediction"), "label")
@@ -81,6 +85,7 @@ def run_regression_job(spark: SparkSession, lines: DataFrame, out_dir: str,
 
 
 def regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole regression job over the observation lines; returns its predictions."""
     return run_regression_job(spark, _lines(spark, base_dir), job_dir(spark, "regression"))
 
 
