@@ -3,7 +3,8 @@
     python -m searchtrends.cli clickstream --input CLICKS.parquet --out DIR [--sample 0.001]
     python -m searchtrends.cli click-csv   --input EXPORT_DIR --out DIR
     python -m searchtrends.cli regression  --input LINES --out DIR
-    python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR [--topic]
+    python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR
+                                           [--topic | --event-time] [--available-now]
 
 Paths may be on any file system Spark can reach.  The session is taken from
 ``spark-submit`` (or created locally when run directly).
@@ -59,8 +60,11 @@ def trends(spark: SparkSession, args) -> None:
     from .streaming import trends as TR
     from .streaming.replay import read_feed
     stream = read_feed(spark, args.source, SOCIAL_POSTS, files_per_batch=args.files_per_batch)
-    counts = TR.windowed_counts(TR.arrival_hashtags(stream, args.topic),
-                                delay_seconds=args.delay)
+    if args.event_time:
+        counts = TR.event_time_hashtags(stream, args.delay if args.delay else 10)
+    else:
+        counts = TR.windowed_counts(TR.arrival_hashtags(stream, args.topic),
+                                    delay_seconds=args.delay)
     trigger = {"availableNow": True} if args.available_now else {"processingTime": "1 second"}
     q = TR.start_window_sink(counts, args.sink, args.checkpoint, TR.ranked(args.k), trigger,
                              name="trend-board")
@@ -89,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--sink", required=True)
     t.add_argument("--checkpoint", required=True)
     t.add_argument("--topic", action="store_true")
+    t.add_argument("--event-time", action="store_true",
+                   help="windows over writing time with a watermark (default: arrival time)")
     t.add_argument("--k", type=int, default=10)
     t.add_argument("--delay", type=int, default=0)
     t.add_argument("--files-per-batch", type=int, default=100)

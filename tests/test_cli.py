@@ -18,3 +18,17 @@ def test_clickstream_from_table(spark, sf001, tmp_path, capsys):
     out = capsys.readouterr().out
     assert out.startswith("valid clicks: ")
     assert out.count("Query: ") == 20
+
+
+def test_trend_board_from_a_feed_folder(spark, tmp_path):
+    import datetime as dt
+
+    from searchtrends.schemas import SOCIAL_POSTS
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Posts made up for the test.
+    posts = [(i, 1, t0, t0 + dt.timedelta(seconds=i), "en", f"x #a #b{i % 2}") for i in range(5)]
+    spark.createDataFrame(posts, SOCIAL_POSTS).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    cli.main(["trends", "--source", str(tmp_path / "feed"), "--sink", str(tmp_path / "sink"),
+              "--checkpoint", str(tmp_path / "ck"), "--available-now"])
+    board = spark.read.parquet(str(tmp_path / "sink"))
+    assert set(board.columns) >= {"window_end", "rank", "hashtag", "n"}
