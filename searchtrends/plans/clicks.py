@@ -243,10 +243,18 @@ def clickstream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return res.report.select("direction", "rank", "query", "date_partition", "n", "line")
 
 
+def archive_clicks(raw: DataFrame, archive: str, quarantine: str,
+                   files_per_day: int | None = None) -> None:
+    """Appends the valid normalised clicks of a batch to the day-partitioned archive
+    and the invalid ones, with their reason, to the quarantine table."""
+    C.rejected_clicks(raw).write.mode("append").parquet(quarantine)
+    append_archive(C.valid_clicks(raw), archive, files_per_day)
+
+
 def _fresh_archive(spark: SparkSession, base_dir: str) -> str:
-    path = f"{job_dir(spark, 'click-archive')}/archive"
-    append_archive(_valid(spark, base_dir), path)
-    return path
+    out = job_dir(spark, "click-archive")
+    archive_clicks(_raw(spark, base_dir), f"{out}/archive", f"{out}/quarantine")
+    return f"{out}/archive"
 
 
 def click_archive_append(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -288,7 +289,12 @@ def event_time_counts(first: DataFrame, length: int = WINDOW_SECONDS,
     Rows are pre-aggregated per (second, first open window end, hashtag), so the
     expansion into windows works on pane counts, not on single posts.
     """
-    marked = with_arrival_watermark(first, arrivals)
+    return event_time_counts_marked(with_arrival_watermark(first, arrivals), length, delay)
+
+
+def event_time_counts_marked(marked: DataFrame, length: int = WINDOW_SECONDS,
+                             delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """``event_time_counts`` of first arrivals already marked with ``seen_max``."""
     sec = W.epoch_second(F.col("created_at"))
     first_end = F.greatest(sec + F.lit(1),
                            F.coalesce(_cutoff_second(F.col("seen_max"), delay) + F.lit(1), F.lit(0)))
@@ -311,12 +317,9 @@ def trending_hashtags_event_time(spark: SparkSession, base_dir: str) -> DataFram
     return W.window_top_k(event_time_counts(first, arrivals=raw), TOP_K)
 
 
-def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SECONDS,
-                    delay: int = WATERMARK_SECONDS) -> DataFrame:
-    """Posts whose every window had closed before they arrived, with their lateness."""
-    raw = _posts(spark, base_dir)
-    first = P.first_arrivals(raw.select("post_id", "created_at", "received_at"))
-    marked = with_arrival_watermark(first, raw)
+def late_posts(marked: DataFrame, length: int = WINDOW_SECONDS,
+               delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """Posts (with ``seen_max``) whose every window had closed before they arrived."""
     sec = W.epoch_second(F.col("created_at"))
     last_end_micros = (sec + F.lit(length)) * F.lit(W.MICROS)
     closed_micros = F.unix_micros("seen_max") - F.lit(delay * W.MICROS)
@@ -326,6 +329,33 @@ def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SEC
                        .alias("lateness_seconds"))
 
 
+def late_post_audit(spark: SparkSession, base_dir: str, length: int = WINDOW_SECONDS,
+                    delay: int = WATERMARK_SECONDS) -> DataFrame:
+    """Posts whose every window had closed before they arrived, with their lateness."""
+    raw = _posts(spark, base_dir)
+    first = P.first_arrivals(raw.select("post_id", "created_at", "received_at"))
+    return late_posts(with_arrival_watermark(first, raw), length, delay)
+
+
+def run_event_time_board(spark: SparkSession, posts: DataFrame, out_dir: str,
+                         k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
+    """The writing-time trend board with its side output of posts that came too late.
+
+    Marks every first arrival with the watermark it met once (kept for both
+    outputs), writes ``board`` (top k per window) and ``late_posts`` under
+    ``out_dir`` and returns both read back.
+    """
+    first = P.first_arrivals(posts.select("post_id", "created_at", "received_at", "text"))
+    marked = with_arrival_watermark(first, posts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        W.window_top_k(event_time_counts_marked(marked), k).write.mode("overwrite") \
+            .parquet(f"{out_dir}/board")
+        late_posts(marked).write.mode("overwrite").parquet(f"{out_dir}/late_posts")
+    finally:
+        marked.unpersist()
+    return spark.read.parquet(f"{out_dir}/board"), spark.read.parquet(f"{out_dir}/late_posts")
+
+
 
 # --- the same results as DuckDB statements ---------------------------------------------
 # RE2 has no look-ahead and its \s lacks vertical tab, so white space is spelled

@@ -61,3 +61,13 @@ def test_clickstream_job_outputs(spark, tmp_path):
     assert [(r.query, r.n) for r in top] == [("tv", 2), ("radio", 1)]
     assert spark.read.parquet(res.quarantine_path).first().reason == "query_missing"
     assert read_archive(spark, res.archive_path).count() == 3
+
+
+def test_archive_clicks_quarantines_invalid_rows(spark, tmp_path):
+    from searchtrends.plans.clicks import archive_clicks
+    raw = clicks(spark, [(1, "a", "2026-03-01 10:00:00", 1), (2, "", "2026-03-01 10:00:00", 1),
+                         (3, "b", "2026", 1)])
+    archive_clicks(raw, str(tmp_path / "archive"), str(tmp_path / "quarantine"))
+    assert rows(read_archive(spark, str(tmp_path / "archive")), "click_id") == [(1,)]
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert rows(q, "click_id", "reason") == [(2, "query_missing"), (3, "click_time_short")]

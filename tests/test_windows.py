@@ -100,3 +100,11 @@ def test_prior_max_on_empty_and_single_instant(spark):
     assert prior_max(empty, "r", "v", "m").count() == 0
     same = spark.createDataFrame([(1, ts(5), 3), (2, ts(5), 9)], "id long, r timestamp, v long")
     assert rows(prior_max(same, "r", "v", "m"), "id", "m") == [(1, None), (2, None)]
+
+
+def test_event_time_board_job_writes_board_and_late_posts(spark, sf001, tmp_path):
+    from searchtrends.plans import posts
+    raw = posts._posts(spark, sf001)
+    board, late = posts.run_event_time_board(spark, raw, str(tmp_path / "job"))
+    assert rows(board) == rows(posts.trending_hashtags_event_time(spark, sf001))
+    assert rows(late) == rows(posts.late_post_audit(spark, sf001))
