@@ -195,6 +195,16 @@ def window_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFram
     return W.window_top_k(sliding_counts(spark, base_dir), k)
 
 
+def hashtag_trend_lifetime(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """How long each hashtag trends: the first and last window end (writing time, 180 s
+    sliding 1 s) at which it ranks in the top k, how many windows it ranks in, and its
+    peak count there."""
+    board = W.window_top_k(sliding_counts(spark, base_dir), k)
+    return board.groupBy("hashtag").agg(
+        F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end"),
+        F.count(F.lit(1)).alias("windows"), F.max("n").alias("peak_n"))
+
+
 def hashtag_minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag occurrences per calendar minute of writing time."""
     return W.tumbling_counts(_written_tags(spark, base_dir), 60, out="minute")
@@ -507,3 +517,7 @@ t AS (SELECT *, sum(posts) OVER (PARTITION BY hour) AS total,
              CAST(row_number() OVER (PARTITION BY hour ORDER BY posts DESC, author_id) AS INT) AS rank
       FROM a)
 SELECT hour, rank, author_id, posts, posts / total AS share FROM t WHERE rank <= 5"""
+
+HASHTAG_TREND_LIFETIME_SQL = f"""SELECT hashtag, min(window_end) AS first_window_end,
+       max(window_end) AS last_window_end, count(*) AS windows, max(n) AS peak_n
+FROM ({WINDOW_TOP_K_SQL}) GROUP BY hashtag"""
