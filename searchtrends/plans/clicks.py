@@ -133,6 +133,29 @@ def query_time_spent_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.time_spent_daily(_valid(spark, base_dir))
 
 
+def query_dwell_outliers(spark: SparkSession, base_dir: str, min_days: int = 3,
+                         threshold: float = 3.0) -> DataFrame:
+    """(query, day) groups whose mean dwell seconds lie far from the query's usual level.
+
+    For each query with usable seconds on at least ``min_days`` days, the daily
+    mean seconds are compared with the mean and population standard deviation
+    of those daily means; days at ``threshold`` deviations or more are listed
+    (a broken or changed result page shows up as a jump in dwell time).  The
+    per-query statistics are a window over each query's days - one row per day
+    after aggregation, so a hot query costs no more than any other.
+    """
+    daily = C.time_spent_daily(_valid(spark, base_dir)).where(F.col("timed") > 0)
+    w = Window.partitionBy("query")
+    stats = (daily.withColumn("days", F.count(F.lit(1)).over(w))
+             .withColumn("query_mean", F.avg("mean_seconds").over(w))
+             .withColumn("query_stddev", F.stddev_pop("mean_seconds").over(w)))
+    z = (F.col("mean_seconds") - F.col("query_mean")) / F.col("query_stddev")
+    return (stats.where((F.col("days") >= min_days) & (F.col("query_stddev") > 0))
+            .withColumn("z", z).where(F.abs(F.col("z")) >= threshold)
+            .select("query", "date_partition", "timed", "mean_seconds", "query_mean",
+                    "query_stddev", "z"))
+
+
 def query_click_delay_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds from issuing a query to clicking a result, per day of the click."""
     return C.click_delay_daily(_raw(spark, base_dir))
@@ -464,3 +487,12 @@ SELECT date_partition, count(*) AS clicks, count(CASE WHEN dl >= 0 THEN dl END)
        avg(CASE WHEN dl >= 0 THEN dl END) AS mean_delay_seconds,
        CAST(max(CASE WHEN dl >= 0 THEN dl END) AS BIGINT) AS max_delay_seconds
 FROM d GROUP BY date_partition"""
+
+QUERY_DWELL_OUTLIERS_SQL = f"""WITH d AS (SELECT * FROM ({QUERY_TIME_SPENT_DAILY_SQL}) WHERE timed > 0),
+s AS (SELECT *, count(*) OVER (PARTITION BY query) AS days,
+             avg(mean_seconds) OVER (PARTITION BY query) AS query_mean,
+             stddev_pop(mean_seconds) OVER (PARTITION BY query) AS query_stddev FROM d),
+z AS (SELECT *, (mean_seconds - query_mean) / query_stddev AS z FROM s
+      WHERE days >= 3 AND query_stddev > 0)
+SELECT query, date_partition, timed, mean_seconds, query_mean, query_stddev, z FROM z
+WHERE abs(z) >= 3.0"""

@@ -20,7 +20,7 @@ BATCH = [clicks.click_normalize, clicks.click_validate, clicks.click_dedup, clic
          posts.trending_hashtags_event_time, posts.late_post_audit, spend.labeled_points,
          spend.labeled_point_rejects, spend.train_test_split, spend.regression_eval,
          posts.rising_hashtags, posts.top_authors_hourly, clicks.query_click_delay_daily,
-         posts.hashtag_trend_lifetime]
+         posts.hashtag_trend_lifetime, clicks.query_dwell_outliers]
 
 
 @pytest.fixture(scope="module")
