@@ -125,8 +125,13 @@ def closed_form_line(train: DataFrame, reg_param: float = REG_PARAM,
     (sd(x) (1 + lambda (1 - alpha) / sd(y))); intercept = mean(y) - slope mean(x).
     """
     m = closed_form_moments(train)
-    z = F.col("cxy") / F.col("sx")
+    spread = (F.col("sx") > 0) & (F.col("sy") > 0)
+    sx = F.when(spread, F.col("sx"))
+    sy = F.when(spread, F.col("sy"))
+    z = F.col("cxy") / sx
     shrunk = F.signum(z) * F.greatest(F.abs(z) - F.lit(reg_param * elastic_net), F.lit(0.0))
-    slope = shrunk / (F.col("sx") * (F.lit(1.0) + F.lit(reg_param * (1 - elastic_net)) / F.col("sy")))
+    fitted = shrunk / (sx * (F.lit(1.0) + F.lit(reg_param * (1 - elastic_net)) / sy))
+    # A constant feature or label leaves only the intercept, as MLlib does.
+    slope = F.when(spread, fitted).when(F.col("n") > 0, F.lit(0.0))
     return m.select(F.col("n").alias("n_train"), slope.alias("slope"),
                     (F.col("my") - slope * F.col("mx")).alias("intercept"))

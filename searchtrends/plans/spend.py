@@ -123,7 +123,9 @@ mo AS (SELECT count(*) AS n, avg(feature) AS mx, avg(label) AS my, stddev_pop(fe
               stddev_pop(label) AS sy, covar_pop(feature, label) AS cxy
        FROM points WHERE side = 'train'),
 fit AS (SELECT n AS n_train,
-  sign(cxy / sx) * greatest(abs(cxy / sx) - 0.3 * 0.8, 0) / (sx * (1 + 0.3 * (1 - 0.8) / sy)) AS slope,
+  CASE WHEN sx > 0 AND sy > 0
+       THEN sign(cxy / sx) * greatest(abs(cxy / sx) - 0.3 * 0.8, 0) / (sx * (1 + 0.3 * (1 - 0.8) / sy))
+       WHEN n > 0 THEN 0.0 END AS slope,
   mx, my FROM mo),
 model AS (SELECT n_train, slope, my - slope * mx AS intercept FROM fit)"""
 REGRESSION_FIT_SQL = f"WITH {FIT_SQL} SELECT n_train, slope, intercept FROM model"

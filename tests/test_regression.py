@@ -35,3 +35,11 @@ def test_model_round_trip(spark, tmp_path):
     m = R.LineModel(-1.5, 2.25, 10)
     m.save(spark, str(tmp_path / "m"))
     assert R.LineModel.load(spark, str(tmp_path / "m")) == m
+
+
+def test_constant_columns_leave_the_intercept(spark):
+    one = spark.createDataFrame([(1, 2.0, 5.0)], "line_id long, label double, feature double")
+    assert R.fit_line(one) == R.LineModel(0.0, 2.0, 1)
+    flat = spark.createDataFrame([(1, 2.0, 5.0), (2, 4.0, 5.0)], "line_id long, label double, feature double")
+    assert R.fit_line(flat) == R.LineModel(0.0, 3.0, 2)
+    assert R.fit_line(flat, method="mllib").slope == 0.0
