@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows in ``order``, numbered 1..k."""
     head = df.orderBy(*order).limit(k)
+    # The unpartitioned window only numbers the k rows the limit kept.
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
