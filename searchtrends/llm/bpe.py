@@ -49,6 +49,8 @@ class Ranks:
         self.keys = np.array([k for k, _ in pairs] + [2**62], np.int64)
         self.merged = np.array([r for _, r in pairs] + [NONE], np.int32)
         self.byte = np.array([rank[bytes([b])] for b in range(256)], np.int32)
+        self.two_bytes = np.array([rank.get(bytes([a, b]), NONE) for a in range(256)
+                                   for b in range(256)], np.int32)
 
     @classmethod
     def read(cls, path: str) -> "Ranks":
@@ -66,6 +68,12 @@ class Ranks:
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.merged[at], NONE)
 
 
+def _distinct(at: np.ndarray) -> np.ndarray:
+    """Sorted positions without repeats (sorting beats hashing here)."""
+    at = np.sort(at)
+    return at[np.concatenate([[True], at[1:] != at[:-1]])] if len(at) else at
+
+
 def _apart(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Leftmost positions of a pair that don't overlap (as in a run of one letter)."""
     taken, skip = [], -1
@@ -90,7 +98,10 @@ def replay(ranks: Ranks, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     after = np.arange(1, n + 1, dtype=np.int32)
     before = np.arange(-1, n - 1, dtype=np.int32)
     after[-1] = n - 1
-    pair = ranks.lookup(sym, sym[after])  # rank of the pair that starts at each position
+    pair = np.full(n, NONE, np.int32)  # rank of the pair that starts at each position
+    pair[:-1] = ranks.two_bytes[data[:-1].astype(np.int32) * 256 + data[1:]]
+    pair[end] = NONE
+    pair[end - 1] = NONE
     mark = np.full(n, -1, np.int32)
 
     waiting: dict[int, list[np.ndarray]] = defaultdict(list)  # by window of ranks
@@ -115,7 +126,7 @@ def replay(ranks: Ranks, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if w not in waiting:
             continue
         index: dict[int, list[np.ndarray]] = defaultdict(list)
-        at = np.unique(np.concatenate(waiting.pop(w)))
+        at = _distinct(np.concatenate(waiting.pop(w)))
         index_by(1, at[pair[at] // WINDOW == w], index)
         todo, later = list(index), []
         heapq.heapify(todo)
@@ -124,7 +135,7 @@ def replay(ranks: Ranks, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             if r not in index:
                 continue
             parts = index.pop(r)
-            at = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
+            at = parts[0] if len(parts) == 1 else _distinct(np.concatenate(parts))
             at = at[pair[at] == r]
             if not len(at):
                 continue
@@ -148,7 +159,7 @@ def replay(ranks: Ranks, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             new = pair[touched] = ranks.lookup(sym[touched], sym[after[touched]])
             near = new // WINDOW <= w
             if near.any():
-                fresh = np.unique(touched[near])
+                fresh = _distinct(touched[near])
                 ahead = set(index)
                 index_by(1, fresh, index)
                 for k in index.keys() - ahead:
@@ -156,7 +167,7 @@ def replay(ranks: Ranks, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             later.append(touched[~near & (new != NONE)])
         if later:
             more: dict[int, list[np.ndarray]] = defaultdict(list)
-            rest = np.unique(np.concatenate(later))
+            rest = _distinct(np.concatenate(later))
             index_by(WINDOW, rest[pair[rest] != NONE], more)
             for k, parts in more.items():
                 if k not in waiting:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, quality, toxicity
+from . import (attention_lm, bit_slices, bpe, mixing, near_dedup, quality, sharding, simhash,
+               toxicity, url_filter)
+
+# Weights that sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+SHARDS = [f"shard-{i:02d}" for i in range(64)]
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"),
+             ("org/fr/", "allow")]
 
 
 def fold(parts: int):
@@ -43,3 +50,41 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of all documents: 3-word shingles, similarity of 0.85 or more."""
+    return near_dedup.near_duplicates(read_table(spark, base, "documents"), 3, 85)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs, SOURCE_WEIGHTS, 3).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """The slot and the shard, of 64, that every document is placed on."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "n_chars")
+    return sharding.place_rows(docs, F.col("doc_id"), SHARDS)
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return url_filter.judge_urls(read_table(spark, base, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 highest inner products for every vector whose id is divisible by 20."""
+    return bit_slices.top_inner_products(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of every text and of the text with its end replaced by the next one's beginning."""
+    return simhash.edited_fingerprints(read_table(spark, base, "documents"))
+
+
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every text is to a word-count baseline and to the attention model, learned outside fold 2 of 7."""
+    return attention_lm.score_texts(read_table(spark, base, "documents"), fold(7) == 2, bpe.rank_file())
