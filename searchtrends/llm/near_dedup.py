@@ -171,7 +171,9 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     With shingles ordered by how many of these sets hold them, rarest first,
     the first common shingle of two similar sets stands among the first few of
     both: the larger set y shares at least ``percent`` of its shingles, and the
-    smaller x at least 2p / (100 + p) of its own.
+    smaller x at least 2p / (100 + p) of its own.  Where it stands also bounds
+    how many shingles can follow in common, which rules out most pairs that
+    only share a long passage.
     """
     n = F.size("shingles").cast("long")
     held = sets.select("id", "part", n.alias("n"), F.explode("shingles").alias("shingle"))
@@ -181,11 +183,14 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
                    .where((F.col("spread") > 1)
                           & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)),
                    "rare")
-    larger = first.select("shingle", F.col("id").alias("v"), F.col("n").alias("nv"), F.col("part").alias("pv"))
+    larger = first.select("shingle", F.col("id").alias("v"), F.col("n").alias("nv"), F.col("part").alias("pv"),
+                          F.col("place").alias("iv"))
     smaller = first.where(F.col("place") <= F.col("n") + 1
                           - F.ceil(F.col("n") * 2 * percent / (100 + percent))).select(
-        "shingle", F.col("id").alias("u"), F.col("n").alias("nu"), F.col("part").alias("pu"))
+        "shingle", F.col("id").alias("u"), F.col("n").alias("nu"), F.col("part").alias("pu"),
+        F.col("place").alias("iu"))
     return (smaller.join(larger, "shingle")
+            .where(f"(1 + least(nu - iu, nv - iv)) * {100 + percent} >= {percent} * (nu + nv)")
             .where("pu <> pv AND (nu < nv OR nu = nv AND u < v)").where(100 * F.col("nu") >= percent * F.col("nv"))
             .select("u", "v").distinct())
 

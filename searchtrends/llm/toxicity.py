@@ -108,8 +108,8 @@ class LabelModel:
             self.fires = np.clip(self.fires, 1e-4, 1 - 1e-4)
             if step % 10 == 9:
                 rest = v - np.outer(p, self.fires[1]) - np.outer(1 - p, self.fires[0])
-                rest /= rest.std(0) + 1e-6
-                rho = np.abs(rest.T @ rest) / len(v)
+                rest /= v.std(0) + 0.01  # agreement that the class explains is gone
+                rho = np.minimum(np.abs(rest.T @ rest) / len(v), 1)
                 np.fill_diagonal(rho, 0)
                 rho[-1] = rho[:, -1] = 0  # "clean" is tied to the others by definition
                 self.weight = 1 / (1 + np.where(rho > 0.1, rho, 0).sum(1))
