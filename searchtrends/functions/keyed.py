@@ -31,13 +31,15 @@ def poisson_thresholds(mean: float) -> list[float]:
     """
     if mean < 0:
         raise ValueError("fraction must be non-negative")
+    if mean > 700:
+        raise ValueError("fraction is too large: at most 700 copies a row on average")
     top = 1.0 - 1.0 / TWO_POW_32
     out, term, c = [], math.exp(-mean), 0
     terms = [term]
     while True:
         cdf = math.fsum(terms)
         out.append(cdf)
-        if cdf > top or c > 10_000:
+        if cdf > top or term == 0.0:
             return out
         c += 1
         term = term * mean / c

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A sentence starts at a non-white-space character and runs to the first run
 # of '.', '!' or '?' followed by white space or the end of the text, or else to
 # the end of the text.  Trailing white space is trimmed afterwards.
-SENTENCE_PATTERN = r"(?s)\S.*?(?:[.!?]+(?=\s|\z)|\z)"
+SENTENCE_PATTERN = r"(?s)(?=\S).*?(?:[.!?]+(?=\s|\z)|\z)"
 TRAILING_SPACE = r"\s+\z"
 LETTER_RUN = r"\p{L}+"
 

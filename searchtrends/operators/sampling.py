@@ -33,8 +33,12 @@ def keyed_poisson_weights(df: DataFrame, key: str, fraction: float, salt: str =
 
 
 def random_sample(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
-    """Seeded sample with replacement (Spark's Poisson sampler)."""
-    return df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Seeded sample with replacement (Spark's Poisson sampler).
+
+    The sampler draws row by row, so the rows of every partition are sorted
+    first: the same seed, rows and partitioning then give the same sample.
+    """
+    return df.sortWithinPartitions(*df.columns).sample(withReplacement=True, fraction=fraction, seed=seed)
 
 
 def keyed_split(df: DataFrame, key: str, weights: Sequence[float] = (0.5, 0.5),

@@ -139,7 +139,7 @@ def query_dwell_outliers(spark: SparkSession, base_dir: str, min_days: int = 3,
 
     For each query with usable seconds on at least ``min_days`` days, the daily
     mean seconds are compared with the mean and population standard deviation
-    of those daily means; days at ``threshold`` deviations or more are listed
+    of its other days; days at ``threshold`` deviations or more are listed
     (a broken or changed result page shows up as a jump in dwell time).  The
     per-query statistics are a window over each query's days - one row per day
     after aggregation, so a hot query costs no more than any other.
@@ -147,9 +147,15 @@ def query_dwell_outliers(spark: SparkSession, base_dir: str, min_days: int = 3,
     daily = C.time_spent_daily(_valid(spark, base_dir)).where(F.col("timed") > 0)
     w = Window.partitionBy("query")
     stats = (daily.withColumn("days", F.count(F.lit(1)).over(w))
-             .withColumn("query_mean", F.avg("mean_seconds").over(w))
-             .withColumn("query_stddev", F.stddev_pop("mean_seconds").over(w)))
-    z = (F.col("mean_seconds") - F.col("query_mean")) / F.col("query_stddev")
+             .withColumn("query_mean", (F.sum("mean_seconds").over(w) - F.col("mean_seconds"))
+                         / F.nullif(F.col("days") - 1, F.lit(0)))
+             .withColumn("_squares", F.sum(F.col("mean_seconds") ** 2).over(w) - F.col("mean_seconds") ** 2)
+             .withColumn("_variance", F.col("_squares") / F.nullif(F.col("days") - 1, F.lit(0))
+                         - F.col("query_mean") ** 2)
+             # Rounding leaves a trace of variance where the other days are equal.
+             .withColumn("query_stddev", F.when(F.col("_variance") > 1e-9 * F.col("query_mean") ** 2,
+                                                F.sqrt("_variance")).otherwise(0.0)))
+    z = (F.col("mean_seconds") - F.col("query_mean")) / F.nullif(F.col("query_stddev"), F.lit(0.0))
     return (stats.where((F.col("days") >= min_days) & (F.col("query_stddev") > 0))
             .withColumn("z", z).where(F.abs(F.col("z")) >= threshold)
             .select("query", "date_partition", "timed", "mean_seconds", "query_mean",
@@ -490,8 +496,9 @@ FROM d GROUP BY date_partition"""
 
 QUERY_DWELL_OUTLIERS_SQL = f"""WITH d AS (SELECT * FROM ({QUERY_TIME_SPENT_DAILY_SQL}) WHERE timed > 0),
 s AS (SELECT *, count(*) OVER (PARTITION BY query) AS days,
-             avg(mean_seconds) OVER (PARTITION BY query) AS query_mean,
-             stddev_pop(mean_seconds) OVER (PARTITION BY query) AS query_stddev FROM d),
+             avg(mean_seconds) OVER others AS query_mean,
+             stddev_pop(mean_seconds) OVER others AS query_stddev FROM d
+      WINDOW others AS (PARTITION BY query ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)),
 z AS (SELECT *, (mean_seconds - query_mean) / query_stddev AS z FROM s
       WHERE days >= 3 AND query_stddev > 0)
 SELECT query, date_partition, timed, mean_seconds, query_mean, query_stddev, z FROM z

@@ -239,9 +239,9 @@ def top_authors_hourly(spark: SparkSession, base_dir: str, k: int = 5) -> DataFr
     posts = _distinct(spark, base_dir, "author_id", "created_at") \
         .withColumn("hour", W.truncate_ts(F.col("created_at"), 3600))
     per_author = posts.groupBy("hour", "author_id").agg(F.count(F.lit(1)).alias("posts"))
-    totals = per_author.withColumn("_total", F.sum("posts").over(Window.partitionBy("hour")))
-    ranked = top_k_per_group(totals, ["hour"], [F.col("posts").desc(), F.col("author_id").asc()], k)
-    return ranked.select("hour", "rank", "author_id", "posts",
+    totals = per_author.groupBy("hour").agg(F.sum("posts").alias("_total"))
+    ranked = top_k_per_group(per_author, ["hour"], [F.col("posts").desc(), F.col("author_id").asc()], k)
+    return ranked.join(totals, "hour").select("hour", "rank", "author_id", "posts",
                          (F.col("posts") / F.col("_total")).alias("share"))
 
 
@@ -375,7 +375,8 @@ def run_event_time_board(spark: SparkSession, posts: DataFrame, out_dir: str,
 WS_CLASS = r"[ \t\n\x0B\f\r]"
 NON_WS_CLASS = r"[^ \t\n\x0B\f\r]"
 WS_CHARS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
-SENTENCE_RE2 = rf"(?s){NON_WS_CLASS}.*?(?:[.!?]+(?:{WS_CLASS}|$)|$)"
+SENTENCE_RE2 = (rf"(?s)(?:[.!?]+(?:{WS_CLASS}|$)"
+                rf"|{NON_WS_CLASS}.*?(?:[.!?]+(?:{WS_CLASS}|$)|$))")
 LOWER_TEXT = r"regexp_replace(lower(replace(text, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')"
 LOWER_TOKEN = r"regexp_replace(lower(replace(t, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g')"
 

@@ -43,8 +43,8 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
     reach, and checkpoints, stream state and intermediate tables live there.
-    Only when the session has none (a local test session) is a private
-    temporary folder created and registered as the checkpoint folder.
+    Without one, a session on a cluster can't go on; for a local one a private
+    temporary folder is created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def work_root(spark: SparkSession) -> str:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="searchtrends-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

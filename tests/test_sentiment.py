@@ -98,3 +98,12 @@ def test_lexicon_paths_agree(spark, lexicon, joined_lexicon):
     a = rows(S.scored(df, lexicon, "text", ["post_id"], clamp=False), "post_id", "score")
     b = rows(S.scored(df, joined_lexicon, "text", ["post_id"], clamp=False), "post_id", "score")
     assert a == b == [(0, 3), (1, 2), (2, 1), (3, 2), (4, 2)]
+
+
+def test_a_lone_mark_ends_a_sentence(spark):
+    from searchtrends.functions import text as T
+    cases = {"Wow! ! ok": ["Wow!", "!", "ok"], ". Hello world.": [".", "Hello world."],
+             "hmm . . . ok": ["hmm .", ".", ".", "ok"], "...so? yes": ["...so?", "yes"]}
+    df = spark.createDataFrame([(k,) for k in cases], "text string").select(
+        "text", F.expr(f"transform(regexp_extract_all(text, r'{T.SENTENCE_PATTERN}', 0), s -> trim(s))").alias("s"))
+    assert {r["text"]: r["s"] for r in df.collect()} == cases
