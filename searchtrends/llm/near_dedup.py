@@ -32,6 +32,7 @@ from .stored import stored
 BAND_ROWS = 6
 MISS = 1e-6  # most chance of missing a pair that is just similar enough
 BLOCK_WORDS = 400_000
+LARGE_CLASS = 1000
 
 
 def bands_for(similarity: float) -> int:
@@ -195,6 +196,19 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v").distinct())
 
 
+def _with_class(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds the ``component_id`` of every document's class.
+
+    A class with more than one in ``LARGE_CLASS`` of all copies would fill one
+    task of a join; there are fewer than ``LARGE_CLASS`` of those, so they are
+    broadcast, and only the other documents are shuffled.
+    """
+    total = classes.agg(F.sum("copies")).first()[0] or 0
+    large = F.broadcast(classes.where(F.col("copies") * LARGE_CLASS > total).drop("copies"))
+    return (described.join(large, "digest").unionByName(
+        described.join(large, "digest", "left_anti").join(classes.drop("copies"), "digest", "left")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -209,7 +223,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     described = stored(_described(docs, shingle_words, bands_for(percent / 100)), "described")
     # Equal sets are one class, named by its least document; only that one goes on.
     classes = (described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
-               .agg(F.min("doc_id").alias("id")))
+               .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     firsts = described.select("doc_id", "digest", F.col("n_shingles").alias("n"), "bands").join(
         classes.select(F.col("id").alias("doc_id"), "digest"), ["doc_id", "digest"])
     members = firsts.select(F.col("doc_id").alias("id"), "n", F.explode("bands").alias("bucket"))
@@ -236,7 +250,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     apart = placed.join(split, "bucket").select("id", "part").distinct()
     more = stored(_confirmed(_sharing_rare(sets.join(apart, "id"), percent), sets, percent), "links")
     classes = (classes.join(found.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", "digest", F.coalesce("component", "id").alias("component_id")))
+               .select("id", "digest", "copies", F.coalesce("component", "id").alias("component_id")))
     if not more.isEmpty():
         part = classes.select("id", "component_id")
         joined = connected_components(
@@ -245,8 +259,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .select(F.col("a").alias("u"), F.col("b").alias("v")))
         classes = (classes.join(joined.withColumnRenamed("node", "component_id"), "component_id", "left")
                    .withColumn("component_id", F.coalesce("component", "component_id")))
-    classes = classes.select("digest", "component_id")
-    return (described.join(classes, "digest", "left")
+    return (_with_class(described.select("doc_id", "n_shingles", "digest"),
+                        stored(classes.select("digest", "copies", "component_id"), "classes"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(),
                                                F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
