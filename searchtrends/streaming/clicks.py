@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clicks as C
+from ..schemas import ARCHIVE
+from .landing import create_landing, land_new, read_landing
 
-COPY_HORIZON = "1 hour"
 
+def start_archive(clicks: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None,
+                  counts: str | None = None):
+    """Appends each valid, normalised click of the feed once to the day-partitioned archive.
 
-def deduped_clicks(clicks: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Drops repeated deliveries.
-
-    Copies of a click are exact, received_at included, so the dedup key
-    (click_id, received_at) holds the watermarked column and its state is
-    evicted ``horizon`` after arrival.
+    With ``counts``, every batch also writes how many clicks it added for each
+    (query, day) to ``<counts>/batch=<id>``; ``current_counts`` sums them.
+    Nothing is kept in memory between batches.
     """
-    return (clicks.withWatermark("received_at", horizon)
-            .dropDuplicates(["click_id", "received_at"]))
-
+    create_landing(clicks.sparkSession, archive, ARCHIVE, "date_partition")
 
-def archive_stream(clicks: DataFrame) -> DataFrame:
-    """Valid, normalised, deduplicated clicks of the feed."""
-    valid = deduped_clicks(clicks.select("click_id", "query", "click_time", "time_spent",
-                                         "received_at").where(C.is_valid_click()))
-    return C.normalize(valid)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_new(batch, batch_id, archive, "click_id", "date_partition", C.dedup_clicks)
+        if counts:
+            added = read_landing(batch.sparkSession, archive, ARCHIVE).where(F.col("batch") == batch_id)
+            C.daily_counts(added).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+    return (C.normalize(clicks.where(C.is_valid_click())).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
 def rejects_stream(clicks: DataFrame) -> DataFrame:
@@ -34,31 +36,13 @@ def rejects_stream(clicks: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
-def daily_count_updates(clicks: DataFrame) -> DataFrame:
-    """Running (query, date_partition, n) counts; update mode emits changed keys.
-
-    A late click updates the day it belongs to whenever it arrives, so count
-    state is kept per (query, day) key for the life of the query.
-    """
-    return C.daily_counts(archive_stream(clicks))
-
-
-def start_count_upserts(updates: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Writes each batch's changed counts to ``<table>/batch=<id>`` (overwrite per batch)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-    return (updates.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
-
-
-def _latest(log: DataFrame) -> DataFrame:
+def _summed(log: DataFrame) -> DataFrame:
     return log.groupBy("query", "date_partition").agg(
-        F.max_by("n", "batch").cast("long").alias("n"), F.max("batch").alias("batch"))
+        F.sum("n").cast("long").alias("n"), F.max("batch").alias("batch"))
 
 
 def current_counts(spark: SparkSession, table: str, snapshot: str | None = None) -> DataFrame:
-    """The upserted table: for each (query, day) the count of its latest batch.
+    """Clicks for each (query, day): the sum of what every batch added.
 
     With a ``snapshot`` written by ``compact_counts``, only the update batches
     after it are read (a partition filter on ``batch``).
@@ -69,11 +53,11 @@ def current_counts(spark: SparkSession, table: str, snapshot: str | None = None)
         last = base.agg(F.max("batch")).first()[0]
         if last is not None:
             log = log.where(F.col("batch") > F.lit(last)).unionByName(base.select(*log.columns))
-    return _latest(log).drop("batch")
+    return _summed(log).drop("batch")
 
 
 def compact_counts(spark: SparkSession, table: str, snapshot: str) -> None:
     """Writes the current counts, with the last batch they cover, to ``snapshot``."""
     log = spark.read.option("basePath", table).parquet(table)
-    _latest(log).select("query", "date_partition", "n", "batch") \
+    _summed(log).select("query", "date_partition", "n", "batch") \
         .write.mode("overwrite").parquet(snapshot)
