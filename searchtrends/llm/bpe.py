@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from .shared import shared
+
 # How the rank files' tokenizer splits a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -245,10 +247,10 @@ def encode_documents(docs: DataFrame, path: str, decode: bool = False) -> DataFr
     key = docs.schema["doc_id"].dataType
     schema = StructType([StructField("doc_id", key), StructField("ids", ArrayType(IntegerType()))]
                         + [StructField("decoded", BinaryType())] * decode)
-    ranks = docs.sparkSession.sparkContext.broadcast(Ranks.read(path))
+    ranks = shared(docs.sparkSession, Ranks.read(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(ranks())
 
         def batch(keys: list, ids: list[np.ndarray]) -> pa.RecordBatch:
             columns = {"doc_id": pa.array(keys, to_arrow_type(key)),
