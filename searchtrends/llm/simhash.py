@@ -138,13 +138,20 @@ def edited_fingerprints(docs: DataFrame, radius: int = 3) -> DataFrame:
     prints = stored(prints.withColumn("next", F.lead("fingerprint").over(
         Window.partitionBy("range").orderBy("row"))).where("ahead = 0").drop("range", "row", "ahead"), "fingerprints")
     close = close_fingerprints(prints, radius)
-    n_close = (close.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-               .groupBy("fingerprint").agg(F.count("*").alias("n_close")))
+    n_close = stored(close.select(F.explode(F.array("a", "b")).alias("fingerprint"))
+                     .groupBy("fingerprint").agg(F.count("*").alias("n_close")), "close")
+    # Fewer than 1000 fingerprints stand for over a thousandth of the rows each:
+    # those are broadcast, as a join would put all rows of one into one task.
+    large = F.broadcast(prints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+                        .where(F.col("copies") * 1000 > prints.count())
+                        .join(n_close, "fingerprint", "left").drop("copies"))
+    counted = prints.join(large, "fingerprint").unionByName(
+        prints.join(large, "fingerprint", "left_anti").join(n_close, "fingerprint", "left"))
 
     def as_hex(c: str) -> Column:
         return F.lower(F.lpad(F.hex(c), 16, "0"))
 
-    return prints.join(n_close, "fingerprint", "left").select(
+    return counted.select(
         "doc_id", "n_chars", "edited_sha256", as_hex("fingerprint").alias("fingerprint"),
         as_hex("edited_fingerprint").alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
