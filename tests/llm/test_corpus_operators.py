@@ -227,6 +227,21 @@ def test_windows_score_every_id_once():
         assert scored[scored < model.classes].tolist() == model.of_id[:n].tolist()
 
 
+def test_training_windows_come_from_anywhere_in_long_texts(spark):
+    texts = ["early " * 3000 + "late " * 3000] * 8
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens, frequent = bpe.Ranks.read(bpe.rank_file()).tokens, [b"early", b"late"]
+    known, counts = spark.sparkContext.broadcast((tokens, frequent)), np.ones(len(tokens) + 3)
+    counts[-2:] = 9
+    model = attention_lm.AttentionModel(counts, np.zeros(len(counts), int), np.zeros(len(counts), int))
+    every = 8 * len(model.windows(attention_lm.SubwordIds(tokens, frequent).of(texts[0])))
+    assert attention_lm.drawn_windows(df, known, lambda: model, 1).count() == every
+    drawn = [np.frombuffer(x["seen"], np.int32) for x in
+             attention_lm.drawn_windows(df, known, lambda: model, 4).collect()]
+    for word in model.of_id[-2:]:
+        assert every / 12 < sum(word in x for x in drawn) < every / 6
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
