@@ -227,6 +227,18 @@ def test_windows_score_every_id_once():
         assert scored[scored < model.classes].tolist() == model.of_id[:n].tolist()
 
 
+def test_order_of_rare_ids_counts():
+    n, a, b = 300, 250, 260  # neither is among the frequent ids
+    model = attention_lm.AttentionModel(np.arange(n, 0, -1), np.zeros(n, int), np.zeros(n, int))
+    text = np.array([a, a, b, b] * 40)
+    model.fit(np.concatenate([model.windows(text)] * 200))
+    usual, swapped = model.log10_likelihoods([text, np.array([a, b, a, b] * 40)])
+    assert usual > swapped + 1
+    after = [model.log_probabilities(model._attend(model.windows(text)[2:3, :-1])[-1][0, -1:], np.array([i]))[0]
+             for i in range(n)]
+    assert np.exp(after).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_training_windows_come_from_anywhere_in_long_texts(spark):
     texts = ["early " * 3000 + "late " * 3000] * 8
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
