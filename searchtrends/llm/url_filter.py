@@ -85,7 +85,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
 
     Where no rule fits, ``verdict`` is ``block`` if the trees give it a
     probability (``p_block``) of 0.5 or more.  They learn from at most
-    ``sample`` URLs that rules decide, drawn by hashed id; two of their
+    ``sample`` URLs that rules decide, half of them for each verdict so that a
+    rare one is learned too, drawn by hashed id; two of their
     features are how often rules block URLs with the same host suffix and the
     same first folder in that sample.  If the rules decide all of them alike,
     or none, the others are allowed.  Null and malformed URLs are judged too.
@@ -95,9 +96,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
              .withColumn("r", matching_rule(F.col("host"), F.col("path"), rules))
              .withColumn("suffix", F.substring_index("host", ".", -1))
              .withColumn("folder", F.regexp_extract("path", r"^/([^/]*)/", 1)))
-    known = (parts.where("r IS NOT NULL").orderBy(F.xxhash64("page_id", "url"), "page_id", "url")
-             .limit(sample).withColumn("label", (F.col("r.verdict") == "block").cast("double")))
-    known = known.persist()
+    ruled = parts.where("r IS NOT NULL").withColumn("label", (F.col("r.verdict") == "block").cast("double"))
+
+    def drawn(label: int) -> DataFrame:
+        return (ruled.where(F.col("label") == label)
+                .orderBy(F.xxhash64("page_id", "url"), "page_id", "url").limit(sample // 2))
+
+    known = drawn(0).unionByName(drawn(1)).persist()
     try:
         if known.select("label").distinct().count() < 2:
             return parts.select("page_id", "host", "path", "r.rule",

@@ -182,6 +182,14 @@ def test_urls_are_split_and_judged(spark):
         assert rows[i]["verdict"] == dict(rules).get(rule, rows[i]["verdict"]) in ("allow", "block")
 
 
+def test_rare_verdicts_are_learned(spark):
+    urls = [f"http://a.net/x/{i}" for i in range(2000)] + [f"http://b.org/bad/{i}?q" for i in range(8)]
+    df = spark.createDataFrame(list(enumerate([*urls, "http://c.com/bad/9?q"])), "page_id long, url string")
+    rows = url_filter.judge_urls(df, [("net/", "allow"), ("org/", "block")], sample=20, trees=2).collect()
+    assert all(r["p_block"] is not None for r in rows)
+    assert rows[-1]["rule"] is None and {r["page_id"]: r["verdict"] for r in rows}[2008] == "block"
+
+
 def test_classifiers_separate_unseen_documents(spark):
     r = random.Random(6)
     rows = []
