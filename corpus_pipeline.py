@@ -27,10 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, "_score").where("_score < 0.5").drop("_score")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``, which tells all rows apart: ``doc_id``, or a higher number where that is null or repeated."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    if repeated.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    last = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    marked = docs.join(repeated.where("doc_id IS NOT NULL").withColumn("_again", F.lit(True)), "doc_id", "left")
+    own = F.when(F.col("_again").isNull(), F.col("doc_id"))
+    # Stored, as generated numbers could differ when the rows are read again.
+    return stored(marked.withColumn("_key", F.coalesce(own, F.monotonically_increasing_id() + last + 1))
+                  .drop("_again"), "row-keys")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document of least id of every group of near copies."""
-    gone = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of every group of near copies: that of least id, if ids are unique."""
+    keyed = with_row_keys(docs)
+    gone = near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("NOT kept")
+    return keyed.join(gone.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from searchtrends.llm import (attention_lm, bit_slices, bpe, mixing, near_dedup, quality, sharding,
                               simhash, toxicity, url_filter)
 
@@ -190,6 +191,16 @@ def test_rare_verdicts_are_learned(spark):
     assert rows[-1]["rule"] is None and {r["page_id"]: r["verdict"] for r in rows}[2008] == "block"
 
 
+def test_copies_without_an_id_of_their_own_are_dropped(spark):
+    r = random.Random(5)
+    a, b, c, d = (" ".join(words(r, 40)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, c), (None, c), (None, d), (None, d), (3, b)]
+    df = spark.createDataFrame([(i, t, None, None, len(t), None) for i, t in rows], DOCS)
+    out = corpus_pipeline.drop_copies(spark, df, "")
+    assert out.columns == df.columns
+    assert sorted(x["text"] for x in out.collect()) == sorted([a, b, c, d])
+
+
 def test_classifiers_separate_unseen_documents(spark):
     r = random.Random(6)
     rows = []
