@@ -63,10 +63,10 @@ def _entropy(text: Column) -> Column:
 
 def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
     """Named numeric features of a URL's text; all are defined for null and empty URLs."""
-    u = F.substring(F.coalesce(url, F.lit("")), 1, 2048)  # longer than servers accept
+    u = F.coalesce(url, F.lit(""))
     size = F.greatest(F.length(u), F.lit(1)).cast("double")
     return {
-        "length": F.length(F.coalesce(url, F.lit(""))).cast("double"),
+        "length": F.length(u).cast("double"),
         "host_length": F.length(host).cast("double"),
         "host_labels": _count(host, r"[^.]+"),
         "depth": _count(path, r"/[^/]+"),

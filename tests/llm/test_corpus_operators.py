@@ -191,6 +191,13 @@ def test_rare_verdicts_are_learned(spark):
     assert rows[-1]["rule"] is None and {r["page_id"]: r["verdict"] for r in rows}[2008] == "block"
 
 
+def test_features_cover_whole_urls(spark):
+    url = "http://a.net/?" + "a=b&" * 1000 + "c=1#d"
+    f = url_filter.lexical_features(F.col("url"), F.lit("a.net"), F.lit("/"))
+    row = spark.createDataFrame([(url,)], "url string").select(*[c.alias(n) for n, c in f.items()]).first()
+    assert (row["parameters"], row["fragment"], row["digit_ratio"]) == (1001, 1, 1 / len(url))
+
+
 def test_copies_without_an_id_of_their_own_are_dropped(spark):
     r = random.Random(5)
     a, b, c, d = (" ".join(words(r, 40)) for _ in range(4))
