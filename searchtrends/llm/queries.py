@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (attention_lm, bit_slices, bpe, mixing, near_dedup, quality, sharding, simhash,
-               toxicity, url_filter)
+               toxicity, url_filter, vector_codes)
+from .totals import with_group_total
 
 # Weights that sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -88,3 +89,14 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """How likely every text is to a word-count baseline and to the attention model, learned outside fold 2 of 7."""
     return attention_lm.score_texts(read_table(spark, base, "documents"), fold(7) == 2, bpe.rank_file())
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every vector, 16 indexes of 64 entries, with its error and that of its label."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.train_codebooks(vectors, "vec_id", "embedding")
+    coded = vector_codes.encode(vectors, "embedding", books).select(
+        "vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    return with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
