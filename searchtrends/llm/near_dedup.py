@@ -42,7 +42,7 @@ def bands_for(similarity: float) -> int:
     return max(1, math.ceil(math.log(MISS) / math.log(1 - similarity ** BAND_ROWS)))
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def scrambled(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -62,7 +62,7 @@ class Shingler:
 
     def __init__(self, size: int):
         self.size, self.hashes = size, _WordHashes()
-        self.place = _mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+        self.place = scrambled(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
 
     def words(self, text: str | None) -> np.ndarray:
         """Hashes of the words between blanks; A-Z count as lower case."""
@@ -78,7 +78,7 @@ class Shingler:
         total = np.full(n, min(len(w), self.size), np.uint64)
         for k in range(min(self.size, len(w))):
             total = total * np.uint64(31) + w[k:k + n] * self.place[k]
-        return np.unique(_mix(total))
+        return np.unique(scrambled(total))
 
 
 def sketches(sets: list[np.ndarray], t: int) -> np.ndarray:
@@ -88,7 +88,7 @@ def sketches(sets: list[np.ndarray], t: int) -> np.ndarray:
     values = np.concatenate(sets)
     at = np.repeat(np.arange(len(sets)) * t, [len(s) for s in sets])
     for turn in range(2 * t):
-        h = _mix(values + _mix(np.array([turn + 1], np.uint64)))
+        h = scrambled(values + scrambled(np.array([turn + 1], np.uint64)))
         coordinate = ((h & np.uint64(0xFFFFFFFF)) * np.uint64(t) >> np.uint64(32)).astype(np.int64)
         if turn >= t:
             coordinate[:] = turn - t
@@ -105,11 +105,11 @@ def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     """One hash for each band of ``BAND_ROWS`` coordinates, different for each band's number."""
     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(sketch), bands)).copy()
     for k in range(BAND_ROWS):
-        key = _mix(key * np.uint64(0x9E3779B97F4A7C15) + sketch[:, k::BAND_ROWS])
+        key = scrambled(key * np.uint64(0x9E3779B97F4A7C15) + sketch[:, k::BAND_ROWS])
     return key
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
+def list_array(rows: list[np.ndarray]) -> pa.Array:
     flat = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), flat.view(np.int64))
 
@@ -127,7 +127,7 @@ def _described(docs: DataFrame, size: int, bands: int) -> DataFrame:
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None
                                     for s in sets], pa.binary()),
-                "bands": _lists([next(keys) if len(s) else s for s in sets])})
+                "bands": list_array([next(keys) if len(s) else s for s in sets])})
 
         for b in batches:
             ids, sets, n = [], [], 0
@@ -145,7 +145,7 @@ def _described(docs: DataFrame, size: int, bands: int) -> DataFrame:
         run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
         for b in batches:
@@ -153,12 +153,12 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 c = b.slice(part, 500)
                 yield pa.RecordBatch.from_pydict({
                     "id": c.column("doc_id"),
-                    "shingles": _lists([shingler.shingles(t.as_py()) for t in c.column("text")])})
+                    "shingles": list_array([shingler.shingles(t.as_py()) for t in c.column("text")])})
 
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"))
@@ -196,7 +196,7 @@ def _sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v").distinct())
 
 
-def _with_class(described: DataFrame, classes: DataFrame) -> DataFrame:
+def with_class(described: DataFrame, classes: DataFrame) -> DataFrame:
     """Adds the ``component_id`` of every document's class.
 
     A class with more than one in ``LARGE_CLASS`` of all copies would fill one
@@ -237,10 +237,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs = (members.where(F.col("first.id") < F.col("id")).where(alike_in_size("first.n", "n"))
              .select(F.col("first.id").alias("u"), F.col("id").alias("v")).distinct())
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = _shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(
+    sets = shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(
         candidates.hint("shuffle_hash"), "doc_id", "left_semi"), shingle_words)
     sets = stored(sets.dropDuplicates(["id"]), "shingles")
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    links = stored(confirmed(pairs, sets, percent), "links")
     found = connected_components(links)
 
     placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -248,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     split = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
              .where("low < high").select("bucket"))
     apart = placed.join(split, "bucket").select("id", "part").distinct()
-    more = stored(_confirmed(_sharing_rare(sets.join(apart, "id"), percent), sets, percent), "links")
+    more = stored(confirmed(_sharing_rare(sets.join(apart, "id"), percent), sets, percent), "links")
     classes = (classes.join(found.withColumnRenamed("node", "id"), "id", "left")
                .select("id", "digest", "copies", F.coalesce("component", "id").alias("component_id")))
     if not more.isEmpty():
@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .select(F.col("a").alias("u"), F.col("b").alias("v")))
         classes = (classes.join(joined.withColumnRenamed("node", "component_id"), "component_id", "left")
                    .withColumn("component_id", F.coalesce("component", "component_id")))
-    return (_with_class(described.select("doc_id", "n_shingles", "digest"),
+    return (with_class(described.select("doc_id", "n_shingles", "digest"),
                         stored(classes.select("digest", "copies", "component_id"), "classes"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(),
                                                F.coalesce("component_id", "doc_id")))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (attention_lm, bit_slices, bpe, mixing, near_dedup, quality, sharding, simhash,
-               toxicity, url_filter, vector_codes)
+from . import (attention_lm, bit_slices, bpe, jaccard_join, mixing, near_dedup, quality, sharding,
+               simhash, toxicity, url_filter, vector_codes)
 from .totals import with_group_total
 
 # Weights that sources take in turn, in the order of their names.
@@ -100,3 +100,8 @@ def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
     return with_group_total(coded, "label", "error", "label_error").select(
         "vec_id", "code", "error", "label_error",
         F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents whose sets of 5-word shingles have a similarity of 0.8 or more."""
+    return jaccard_join.joined_sets(read_table(spark, base, "documents"), 5, 80)
