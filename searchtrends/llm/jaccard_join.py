@@ -33,7 +33,7 @@ from .stored import stored
 GROUPS = 48  # groups by which a set is found among those of similar size
 MISS = 1e-6  # most chance that two sets just similar enough share none of them
 BAND = 1.5  # sizes from one bound to the next use the same groups
-NODE_POINTS = 64
+NODE_SHINGLES = 10_000  # of all points of a node together
 COARSE = 16  # groups in the nodes' bounds
 
 
@@ -109,24 +109,29 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """Shingles in each group: between two and four on average, in a power of two of groups."""
-    groups = max(COARSE, 1 << max(0, len(shingles) // 4).bit_length())
-    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    """Shingles in each group.
+
+    There are one or two groups, a power of two together, for each shingle.  So
+    few shingles share one by chance that the smaller counts add up to little
+    more than the overlap, and every count fits a byte.
+    """
+    groups = max(COARSE, 1 << max(0, len(shingles) - 1).bit_length())
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint8)
 
 
 def folded(counts: np.ndarray, groups: int) -> np.ndarray:
     """The same counts in fewer groups."""
-    return counts.reshape(-1, groups).sum(0)
+    return counts.reshape(-1, groups).sum(0, dtype=np.uint16)
 
 
 def _points(sets: DataFrame) -> DataFrame:
-    """(id, n, counts, coarse) of every set; ``counts`` are packed 32-bit integers."""
+    """(id, n, counts, coarse) of every set; ``counts`` has a byte for each group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             counts = [group_counts(s.values.to_numpy().view(np.uint64)) for s in b.column("shingles")]
             yield pa.RecordBatch.from_pydict({
                 "id": b.column("id"), "n": pa.array([int(c.sum()) for c in counts], pa.int64()),
-                "counts": pa.array([c.astype(np.int32).tobytes() for c in counts], pa.binary()),
+                "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
                 "coarse": pa.array([folded(c, COARSE).tolist() for c in counts], pa.list_(pa.int64()))})
 
     return sets.select("id", "shingles").mapInArrow(run, "id long, n long, counts binary, coarse array<long>")
@@ -138,13 +143,15 @@ def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
         for b in batches:
             found: list[tuple[int, int]] = []
             for one, other in zip(b.column("one").to_pylist(), b.column("other").to_pylist()):
-                points = [[np.frombuffer(p["counts"], np.int32) for p in node] for node in (one, other)]
+                points = [[np.frombuffer(p["counts"], np.uint8) for p in node] for node in (one, other)]
                 groups = min(len(c) for node in points for c in node)
                 a, c = (np.array([folded(p, groups) for p in node]) for node in points)
+                rough_a, rough_c = (m.reshape(len(m), 4, -1).sum(1) for m in (a, c))  # a quarter of the groups
                 n, ids, parts = (np.array([p[k] for p in other]) for k in ("n", "id", "part"))
-                for p, own in zip(one, a):
-                    most = np.minimum(own, c).sum(1)
-                    near = ((100 + percent) * most >= percent * (p["n"] + n)) & (parts != p["part"])
+                for p, own, rough in zip(one, a, rough_a):
+                    least = percent * (p["n"] + n) / (100 + percent)
+                    near = np.flatnonzero((np.minimum(rough, rough_c).sum(1) >= least) & (parts != p["part"]))
+                    near = near[np.minimum(own, c[near]).sum(1) >= least[near]]
                     found += [(min(p["id"], i), max(p["id"], i)) for i in ids[near].tolist()]
             u, v = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_pydict({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
@@ -155,17 +162,17 @@ def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
 def tree_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) of sets that share a bucket, lie in different parts and may be similar enough.
 
-    ``members`` holds (bucket, id, part).  Nodes hold about ``NODE_POINTS``
-    points of similar size.  Two nodes of a bucket are compared unless their
+    ``members`` holds (bucket, id, part).  Nodes hold points of similar
+    size, about ``NODE_SHINGLES`` shingles together.  Two nodes of a bucket are compared unless their
     sizes or the sum of their smaller largest counts rule out every pair.
     """
     step = F.floor(F.log("n") / math.log(1.1)).cast("int")
     points = stored(_points(sets.join(members.select("id").distinct(), "id", "left_semi"))
                     .withColumn("step", step), "points")
-    placed = members.join(points.select("id", "step"), "id")
-    cells = placed.groupBy("bucket", "step").agg(F.ceil(F.count("*") / NODE_POINTS).alias("cells"))
+    placed = members.join(points.select("id", "step", "n"), "id")
+    cells = placed.groupBy("bucket", "step").agg(F.ceil(F.sum("n") / NODE_SHINGLES).alias("cells"))
     nodes = stored(placed.join(cells, ["bucket", "step"])
-                   .withColumn("cell", F.pmod(F.xxhash64("id"), "cells"))
+                   .withColumn("cell", F.pmod(F.xxhash64("id"), "cells")).drop("n")
                    .join(points.drop("step"), "id")
                    .groupBy("bucket", "step", "cell").agg(
                        F.collect_list(F.struct("id", "part", "n", "counts")).alias("points"),
