@@ -4,7 +4,7 @@
     python -m searchtrends.cli click-csv   --input EXPORT_DIR --out DIR
     python -m searchtrends.cli regression  --input LINES --out DIR
     python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR
-                                           [--topic | --event-time] [--available-now]
+                                           [--topic | --event-time | --moods LEXICON] [--available-now]
 
 Paths may be on any file system Spark can reach.  The session is taken from
 ``spark-submit`` (or created locally when run directly).
@@ -60,14 +60,16 @@ def trends(spark: SparkSession, args) -> None:
     from .streaming import trends as TR
     from .streaming.replay import read_feed
     stream = read_feed(spark, args.source, SOCIAL_POSTS, files_per_batch=args.files_per_batch)
-    if args.event_time:
-        counts = TR.event_time_hashtags(stream, args.delay if args.delay else 10)
-    else:
-        counts = TR.windowed_counts(TR.arrival_hashtags(stream, args.topic),
-                                    delay_seconds=args.delay)
     trigger = {"availableNow": True} if args.available_now else {"processingTime": "1 second"}
-    q = TR.start_window_sink(counts, args.sink, args.checkpoint, TR.ranked(args.k), trigger,
-                             name="trend-board")
+    if args.moods:
+        from .operators.sentiment import Lexicon
+        from .streaming.posts import start_mood_board
+        q = start_mood_board(stream, Lexicon(spark.read.parquet(args.moods)), args.sink, args.checkpoint, args.k, trigger)
+    elif args.event_time:
+        q = TR.start_writing_time_board(stream, f"{args.sink}/board", f"{args.sink}/late", args.checkpoint,
+                                        TR.ranked(args.k), args.delay or TR.WATERMARK_SECONDS, trigger)
+    else:
+        q = TR.start_arrival_board(stream, args.sink, args.checkpoint, TR.ranked(args.k), args.topic, args.delay, trigger)
     q.awaitTermination()
 
 
@@ -95,6 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--topic", action="store_true")
     t.add_argument("--event-time", action="store_true",
                    help="windows over writing time with a watermark (default: arrival time)")
+    t.add_argument("--moods", help="Parquet table of sentiment terms: also label the posts and count their moods")
     t.add_argument("--k", type=int, default=10)
     t.add_argument("--delay", type=int, default=0)
     t.add_argument("--files-per-batch", type=int, default=100)

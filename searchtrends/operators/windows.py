@@ -14,6 +14,7 @@ of ``slide`` seconds since the epoch.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,24 +51,24 @@ END_BUCKET_SECONDS = 3600
 
 
 def expand_by_end_bucket(panes: DataFrame, key: str, first: str, last: str, slide: int,
-                         bucket_seconds: int) -> DataFrame:
+                         bucket_seconds: int, measures: Sequence[str] = ("_n",)) -> DataFrame:
     """Moves pane counts to the tasks that own their window ends, then expands them.
 
     A pane's ends [first, last] fall into at most two end buckets, so each pane
     is sent (as one row per bucket) to the task of (key, bucket) and only there
     expanded into single window ends.  The shuffle carries pane rows, not
     expanded rows, and a hot key is still spread over its time buckets.
-    Returns (_bucket, _end, key, _n) rows partitioned by (key, _bucket).
+    Returns (_bucket, _end, key, measures...) rows partitioned by (key, _bucket).
     """
     b = F.lit(bucket_seconds)
     parts = panes.select("*", F.explode(F.sequence(F.floor(F.col(first) / b),
                                                    F.floor(F.col(last) / b))).alias("_bucket"))
     lo = F.greatest(F.col(first), F.col("_bucket") * b)
     hi = F.least(F.col(last), (F.col("_bucket") + 1) * b - F.lit(slide))
-    routed = parts.select(key, "_bucket", "_n", lo.alias("_lo"), hi.alias("_hi")) \
+    routed = parts.select(key, "_bucket", *measures, lo.alias("_lo"), hi.alias("_hi")) \
         .repartition(key, "_bucket")
     return routed.select("_bucket", F.explode(F.sequence("_lo", "_hi", F.lit(slide).cast("long")))
-                         .alias("_end"), key, "_n")
+                         .alias("_end"), key, *measures)
 
 
 def sliding_counts(events: DataFrame, key: str = "hashtag", ts: str = "ts",
@@ -90,11 +91,27 @@ def sliding_counts(events: DataFrame, key: str = "hashtag", ts: str = "ts",
             .where(F.col("n") > 0))
 
 
+def pane_sums(panes: DataFrame, key: str, measures: Sequence[str], after: int,
+              until: int | None = None) -> DataFrame:
+    """(window_end, key, measures...) of the windows that end in (after, until].
+
+    A pane counts in every window that ends from its ``first`` to its ``last``
+    second, sliding by one second; the measures are summed.
+    """
+    last = F.col("last") if until is None else F.least("last", F.lit(until))
+    spans = panes.select(key, *measures, F.greatest("first", F.lit(after + 1)).alias("_first"),
+                         last.alias("_last")).where("_first <= _last")
+    ends = expand_by_end_bucket(spans, key, "_first", "_last", 1, END_BUCKET_SECONDS, measures)
+    return (ends.groupBy("_bucket", "_end", key).agg(*[F.sum(m).alias(m) for m in measures])
+            .select(second_to_ts(F.col("_end")).alias("window_end"), key, *measures))
+
+
 def window_top_k(counts: DataFrame, k: int = 10, key: str = "hashtag",
                  window_col: str = "window_end") -> DataFrame:
-    """Per window: the k keys with the highest n, ties by key ascending."""
+    """Per window: the k keys with the highest n, ties by key ascending; other columns stay."""
     ranked = top_k_per_group(counts, [window_col], [F.col("n").desc(), F.col(key).asc()], k)
-    return ranked.select(window_col, "rank", key, "n")
+    more = [c for c in counts.columns if c not in (window_col, key, "n")]
+    return ranked.select(window_col, "rank", key, "n", *more)
 
 
 def tumbling_counts(events: DataFrame, unit_seconds: int, key: str = "hashtag",

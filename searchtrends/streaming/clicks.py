@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clicks as C
 from ..schemas import ARCHIVE
-from .landing import create_landing, land_new, read_landing
+from .landing import create_landing, land_new
 
 
 def start_archive(clicks: DataFrame, archive: str, checkpoint: str, trigger: dict | None = None,
@@ -21,10 +21,10 @@ def start_archive(clicks: DataFrame, archive: str, checkpoint: str, trigger: dic
     create_landing(clicks.sparkSession, archive, ARCHIVE, "date_partition")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        land_new(batch, batch_id, archive, "click_id", "date_partition", C.dedup_clicks)
-        if counts:
-            added = read_landing(batch.sparkSession, archive, ARCHIVE).where(F.col("batch") == batch_id)
+        def count(added: DataFrame) -> None:
             C.daily_counts(added).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+        land_new(batch, batch_id, archive, f"{checkpoint}/keys", "click_id", "date_partition", C.dedup_clicks,
+                 count if counts else None)
     return (C.normalize(clicks.where(C.is_valid_click())).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"})).start())
