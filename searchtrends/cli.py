@@ -2,6 +2,8 @@
 
     python -m searchtrends.cli clickstream --input CLICKS.parquet --out DIR [--sample 0.001]
     python -m searchtrends.cli click-csv   --input EXPORT_DIR --out DIR
+    python -m searchtrends.cli click-report --input EXPORT_DIR --out DIR [--archive DIR] [--sample 0.001]
+    python -m searchtrends.cli compact-archive --archive DIR --journal DIR
     python -m searchtrends.cli regression  --input LINES --out DIR
     python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR
                                            [--topic | --event-time | --moods LEXICON] [--available-now]
@@ -45,12 +47,29 @@ def click_csv(spark: SparkSession, args) -> None:
     counts.write.mode("overwrite").parquet(f"{args.out}/counts")
 
 
+def click_report(spark: SparkSession, args) -> None:
+    from .plans.click_export import run_export_report
+    from .sources.text_lines import numbered_lines
+    lines = numbered_lines(spark, args.input, f"{args.out}/input")
+    res = run_export_report(spark, lines, args.out, args.archive, args.sample)
+    res.preview.show(20, truncate=False)
+    print(f"valid clicks: {res.clicks}")
+    for r in res.report.orderBy(F.col("direction").desc(), "rank").collect():
+        print(r["line"])
+
+
+def archive_upkeep(spark: SparkSession, args) -> None:
+    from .sources.archive import compact_archive
+    compact_archive(spark, args.archive, args.journal).agg(
+        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")).show()
+
+
 def regression(spark: SparkSession, args) -> None:
     from .plans.spend import run_regression_job
     if args.text:
-        raw = spark.read.text(args.input)
-        lines = raw.select(F.xxhash64(F.input_file_name(), F.col("value")).alias("line_id"),
-                           F.col("value").alias("line"))
+        from .sources.text_lines import numbered_lines
+        lines = numbered_lines(spark, args.input, args.out).select(
+            F.xxhash64("file_name", "line_no").alias("line_id"), "line")
     else:
         lines = spark.read.schema(SPEND_LINES).parquet(args.input)
     run_regression_job(spark, lines, args.out, strict=args.strict)
@@ -85,6 +104,14 @@ def main(argv: list[str] | None = None) -> None:
     x = sub.add_parser("click-csv", help="parse the ';' export, quarantine, archive, count")
     x.add_argument("--input", required=True)
     x.add_argument("--out", required=True)
+    e = sub.add_parser("click-report", help="rank, report and archive the clicks of ';' export files")
+    e.add_argument("--input", required=True)
+    e.add_argument("--out", required=True)
+    e.add_argument("--archive", help="day-partitioned archive to append to (default: below --out)")
+    e.add_argument("--sample", type=float, default=None, help="share of clicks to draw, with replacement")
+    u = sub.add_parser("compact-archive", help="remove repeated clicks and merge small files")
+    u.add_argument("--archive", required=True)
+    u.add_argument("--journal", required=True, help="folder for the rows of a run that may break off")
     r = sub.add_parser("regression", help="parse, split, fit and predict spend lines")
     r.add_argument("--input", required=True)
     r.add_argument("--out", required=True)
@@ -104,8 +131,8 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--available-now", action="store_true")
     args = p.parse_args(argv)
     spark = _session()
-    {"clickstream": clickstream, "click-csv": click_csv, "regression": regression,
-     "trends": trends}[args.cmd](spark, args)
+    {"clickstream": clickstream, "click-csv": click_csv, "click-report": click_report,
+     "compact-archive": archive_upkeep, "regression": regression, "trends": trends}[args.cmd](spark, args)
 
 
 if __name__ == "__main__":

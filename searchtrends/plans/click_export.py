@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import clicks as C
+from ..operators.sampling import keyed_poisson_sample
 from ..schemas import CLICK_FIELDS
 from ..session import job_dir
 from ..sources.archive import append_archive
-from ..sources.click_csv import CORRUPT, parse_export_lines
+from ..sources.click_csv import export_line_fields, parse_export_lines
 from ..sources.tables import read_table
+from ..sources.text_lines import numbered_lines
+from .clicks import TOP_K, ranked_report
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,17 +58,53 @@ def run_click_csv_job(spark: SparkSession, rows: DataFrame, rejects: DataFrame,
 
 
 def run_click_csv_files_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
-    """The same job reading export files directly with Spark's CSV reader."""
-    from ..sources.click_csv import read_click_csv
-    df = read_click_csv(spark, csv_path)
-    # Spark refuses a query of the corrupt-record column alone, so keep the fields too.
-    rejects = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"),
-                                                          *CLICK_FIELDS)
-    rows = df.where(F.col(CORRUPT).isNull()).select(*CLICK_FIELDS)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine_lines")
-    valid = C.normalize(rows.where(C.is_valid_click()))
-    append_archive(valid, f"{out_dir}/archive")
-    return C.daily_counts(valid)
+    """The same job reading export files."""
+    rows, rejects = parse_export_lines(numbered_lines(spark, csv_path, out_dir))
+    return run_click_csv_job(spark, rows, rejects, out_dir)
+
+
+@dataclass
+class ExportReport:
+    report: DataFrame
+    preview: DataFrame
+    clicks: int
+
+
+def run_export_report(spark: SparkSession, lines: DataFrame, out_dir: str, archive: str | None = None,
+                      sample_fraction: float | None = None, k: int = TOP_K) -> ExportReport:
+    """The whole batch job from export lines to the ranked report.
+
+    Every line is parsed once, into ``<out_dir>/lines``, and all that follows
+    reads one of its three parts: ``status=malformed`` (not ten fields) and
+    ``status=invalid`` (with the reason) are the quarantine, both with file name
+    and line number; ``status=valid`` is counted, ranked, previewed and appended
+    to ``archive`` (default ``<out_dir>/archive``).  ``sample_fraction`` turns on
+    a Poisson sample with replacement, decided by file name and line number.
+    """
+    parsed, path = export_line_fields(lines), f"{out_dir}/lines"
+    whole = F.col("n_fields") == len(CLICK_FIELDS)
+    fields = parsed.select("file_name", "line_no", "line", "n_fields",
+                           *[F.when(whole, F.get("fields", i)).alias(c) for i, c in enumerate(CLICK_FIELDS)])
+    (fields.withColumn("reason", F.when(whole, C.click_reject_reason()))
+     .withColumn("status", F.when(~whole, "malformed").when(F.col("reason").isNotNull(), "invalid").otherwise("valid"))
+     .write.mode("overwrite").partitionBy("status").parquet(path))
+    schema = StructType([*fields.schema, StructField("reason", StringType()), StructField("status", StringType())])
+    valid = spark.read.schema(schema).parquet(path).where(F.col("status") == "valid")
+    if sample_fraction is not None:
+        keyed = valid.withColumn("_line", F.concat_ws(":", "file_name", "line_no"))
+        valid = keyed_poisson_sample(keyed, "_line", sample_fraction)
+    clicks = C.normalize(valid)
+    append_archive(clicks, archive or f"{out_dir}/archive")
+    C.daily_counts(clicks).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    ranked_report(counts, k).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
+    preview = clicks.orderBy("query", "click_time", "time_spent").limit(20)
+    return ExportReport(spark.read.parquet(f"{out_dir}/report"), preview, counts.agg(F.sum("n")).first()[0] or 0)
+
+
+def click_export_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most and least frequent (query, day) pairs of the raw click export, as report lines."""
+    return run_export_report(spark, _lines(spark, base_dir), job_dir(spark, "export-report")).report
 
 
 def click_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,3 +139,12 @@ r AS (SELECT fields[4] AS query, fields[5] AS click_time, fields[10] AS time_spe
 SELECT regexp_replace(lower(replace(query, 'İ', 'i̇')), '(\p{{L}})σ([^\p{{L}}]|$)', '\1ς\2', 'g') AS query,
        substr(click_time, 1, 10) AS date_partition, count(*) AS n
 FROM r WHERE query <> '' AND time_spent <> '' AND length(click_time) >= 10 GROUP BY ALL"""
+
+
+CLICK_EXPORT_REPORT_SQL = f"""WITH c AS ({CLICK_CSV_JOB_SQL}),
+r AS (SELECT 'top' AS direction, row_number() OVER (ORDER BY n DESC, query, date_partition) AS rank, * FROM c
+      UNION ALL
+      SELECT 'bottom', row_number() OVER (ORDER BY n, query, date_partition), * FROM c)
+SELECT direction, CAST(rank AS INT) AS rank, query, date_partition, n,
+       'Query: ' || query || ' was run ' || n || ' times on day ' || date_partition AS line
+FROM r WHERE rank <= 10"""

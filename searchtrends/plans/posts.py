@@ -107,6 +107,30 @@ def sentiment_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def human_labels(labels: DataFrame) -> DataFrame:
+    """(post_id, label): the label that most annotators gave a post; posts with a tie are left out."""
+    votes = (labels.select("post_id", "label", "annotator").distinct()
+             .groupBy("post_id", "label").agg(F.count("*").alias("n")))
+    best = votes.groupBy("post_id").agg(F.max("n").alias("n"))
+    return (votes.join(best, ["post_id", "n"]).groupBy("post_id")
+            .agg(F.min("label").alias("label"), F.max("label").alias("_other"))
+            .where(F.col("label") == F.col("_other")).select("post_id", "label"))
+
+
+def main_sentiment_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the computed labels of posts agree with people's: posts for each pair of labels.
+
+    ``share`` is the part of the posts with that human label.  Only labelled
+    posts are scored.
+    """
+    human = human_labels(read_table(spark, base_dir, "sentiment_labels"))
+    posts = _distinct(spark, base_dir, "text").join(human.withColumnRenamed("label", "human"), "post_id")
+    both = S.main_sentiment(posts, _lexicon(spark, base_dir), keep=("post_id", "human"))
+    cells = both.groupBy(F.col("human").alias("label"), F.col("label").alias("predicted")).agg(
+        F.count("*").alias("posts"))
+    return cells.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("label")))
+
+
 def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per (hashtag, label); a hashtag counts once per post."""
     posts = _distinct(spark, base_dir, "text").withColumn(
@@ -420,6 +444,13 @@ SENTENCE_SENTIMENT_SQL = (f"WITH {SENTENCES_SQL}, src AS (SELECT * FROM sentence
                           "SELECT post_id, pos, sentence, score, label FROM labelled")
 MAIN_SENTIMENT_SQL = (f"WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL} "
                       "SELECT post_id, score, label FROM labelled")
+MAIN_SENTIMENT_EVAL_SQL = f"""WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL},
+votes AS (SELECT post_id, label, count(DISTINCT annotator) AS n FROM sentiment_labels GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY post_id ORDER BY n DESC) AS r FROM votes),
+human AS (SELECT post_id, min(label) AS label FROM ranked WHERE r = 1 GROUP BY post_id HAVING count(*) = 1),
+cells AS (SELECT h.label, l.label AS predicted, count(*) AS posts
+          FROM human h JOIN labelled l USING (post_id) GROUP BY ALL)
+SELECT *, posts / sum(posts) OVER (PARTITION BY label) AS share FROM cells"""
 SENTIMENT_LABEL_COUNTS_SQL = (f"WITH {MAIN_SENTENCES_SQL}, src AS (SELECT * FROM main), {SCORE_SQL} "
                               "SELECT label, count(*) AS posts FROM labelled GROUP BY label")
 

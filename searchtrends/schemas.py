@@ -1,6 +1,6 @@
 """Fixed schemas of the inputs and outputs.  Nothing is ever inferred."""
 
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 
@@ -32,6 +32,9 @@ SENTIMENT_LEXICON = _s(("term", StringType()), ("weight", IntegerType()))
 
 SPEND_LINES = _s(("line_id", LongType()), ("line", StringType()))
 
+SEARCH_LOG = _s(("entry_id", LongType()), ("user_id", LongType()), ("query", StringType()),
+                ("is_click", BooleanType()), ("happened_at", TimestampType()))
+
 # Normalised click as stored in the day-partitioned archive.  date_partition is
 # text: the first ten characters of click_time, never parsed as a date.
 ARCHIVE = _s(("click_id", LongType()), ("query", StringType()),
@@ -45,4 +48,5 @@ TABLES = {
     "sentiment_labels": SENTIMENT_LABELS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "spend_lines": SPEND_LINES,
+    "search_log": SEARCH_LOG,
 }

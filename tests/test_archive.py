@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from searchtrends.operators import clicks as C
 from searchtrends.plans.clicks import rewrite_archive_days, run_clickstream_job
 from searchtrends.schemas import SEARCH_CLICKS
-from searchtrends.sources.archive import append_archive, read_archive
+from searchtrends.sources import archive
+from searchtrends.sources.archive import append_archive, compact_archive, read_archive
 
 from .conftest import rows
 
@@ -71,3 +73,28 @@ def test_archive_clicks_quarantines_invalid_rows(spark, tmp_path):
     assert rows(read_archive(spark, str(tmp_path / "archive")), "click_id") == [(1,)]
     q = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows(q, "click_id", "reason") == [(2, "query_missing"), (3, "click_time_short")]
+
+
+def test_compaction_that_breaks_off_loses_no_click(spark, tmp_path, monkeypatch):
+    path, journal = str(tmp_path / "archive"), str(tmp_path / "journal")
+    df = C.valid_clicks(clicks(spark, [(i, "q", f"{t} 10:00:00", 1) for i, t in enumerate(
+        ["2026-03-01", "2026-03-01", "2026-03-02", "03/14/2026", "          "])]))
+    for _ in range(3):
+        append_archive(df, path)
+    expected = rows(df)
+
+    def breaks_off(rows_, path_):
+        """Replaces one day by nothing but a single click and stops."""
+        whole(rows_.where("date_partition = '2026-03-01'").limit(1), path_)
+        raise OSError("lost the connection")
+
+    whole = archive.overwrite_archive_days
+    monkeypatch.setattr(archive, "overwrite_archive_days", breaks_off)
+    with pytest.raises(OSError):
+        compact_archive(spark, path, journal)
+    monkeypatch.undo()
+    assert read_archive(spark, path).distinct().count() == 4
+    compact_archive(spark, path, journal)
+    assert rows(read_archive(spark, path)) == expected
+    assert rows(compact_archive(spark, path, journal)) == [
+        ("          ", 1, 1), ("03/14/2026", 1, 1), ("2026-03-01", 2, 2), ("2026-03-02", 1, 1)]
