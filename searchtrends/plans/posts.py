@@ -192,14 +192,23 @@ def term_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.post_terms(_distinct(spark, base_dir, "text"), "filter")
 
 
+def _filtered_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filtered terms of every usable post, stored because the dictionary and the posts both need them."""
+    path = f"{job_dir(spark, 'terms')}/terms"
+    term_filter(spark, base_dir).write.parquet(path)
+    return spark.read.schema("post_id long, terms array<string>").parquet(path)
+
+
 def term_stems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Porter stems of the filtered index terms of every usable post."""
-    return T.post_terms(_distinct(spark, base_dir, "text"), "stems")
+    terms = _filtered_terms(spark, base_dir)
+    return T.stemmed(terms, T.stem_dictionary(terms))
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corpus vocabulary: occurrences of each stem and the number of posts holding it."""
-    return T.term_counts(term_stems(spark, base_dir))
+    terms = _filtered_terms(spark, base_dir)
+    return T.term_counts(terms, T.stem_dictionary(terms))
 
 
 # --- trend windows over writing time ---------------------------------------------------
