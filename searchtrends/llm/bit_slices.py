@@ -19,18 +19,15 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32_768  # rows of an index block
 QUERY_ROWS = 512  # queries that meet a block in one task
-LARGEST = 2**26  # of a component's absolute value
+LARGEST = 2.0**62  # of a component's absolute value
 
 
 def quantised(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of every component, or null where the vector can't take part.
-
-    That is so for null and empty vectors, for components that are null or not
-    finite, and for values beyond 2^26, whose scores could overflow.
-    """
+    """floor(scale * x) of every component, or null for vectors that are null or hold null or non-finite ones."""
+    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    fits = F.forall(vector, lambda v: F.abs(v.cast("double") * scale) < LARGEST)
     x = F.transform(vector, lambda v: F.floor(v.cast("double") * scale))
-    usable = F.forall(vector, lambda v: F.coalesce(F.abs(v.cast("double") * scale) < LARGEST, F.lit(False)))
-    return F.when(usable & (F.size(vector) > 0), x)
+    return F.when(finite, F.when(fits, x).otherwise(F.raise_error(F.lit("a component times the scale exceeds 2^62"))))
 
 
 class SlicedIndex:
@@ -98,7 +95,11 @@ class SlicedIndex:
         rows = np.concatenate([self._rows(sure), self._rows(tied)[:need]])
         rows.sort()
         bits = slices[:, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
-        return rows, base + (bits.astype(np.int64) << np.arange(len(slices))[:, None]).sum(0)
+        if len(slices) < 62 and abs(base) < 2**62:
+            return rows, base + (bits.astype(np.int64) << np.arange(len(slices))[:, None]).sum(0)
+        # Partial sums may exceed 64 bits where the score doesn't; a score that does is an error.
+        sums = [base + sum(int(b) << place for place, b in enumerate(column)) for column in bits.T]
+        return rows, np.array(sums, np.int64)
 
     @staticmethod
     def _rows(bitmap: np.ndarray) -> np.ndarray:

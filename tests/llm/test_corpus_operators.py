@@ -45,6 +45,16 @@ def docs(spark, texts):
                                   for i, t in texts.items()], DOCS)
 
 
+def test_pipeline_stages_keep_columns_with_any_name(docs):
+    names = ["size", "target", "Taken", "_key", "_range", "_again", "_pass", "column 0"]
+    rows = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.mix):
+        out = stage(None, rows, "")
+        assert out.columns == rows.columns
+        found = out.select("doc_id", *names).distinct().collect()
+        assert found and all(r[n] == f"{n}{r.doc_id}" for r in found for n in names)
+
+
 @pytest.fixture(scope="module")
 def empty(spark):
     return spark.createDataFrame([], DOCS)
@@ -121,6 +131,26 @@ def test_top_inner_products_match_brute_force(spark):
     assert len(got) == 15 * 7
 
 
+def test_inner_products_of_large_components_and_empty_vectors(spark, monkeypatch):
+    """Several blocks of rows and of queries."""
+    monkeypatch.setattr(bit_slices, "BLOCK_ROWS", 9)
+    monkeypatch.setattr(bit_slices, "QUERY_ROWS", 3)
+    r = np.random.default_rng(5)
+    z = r.integers(-2**27, 2**27, (40, 4))
+    z[3] = 0
+    z[7, 2] = 2**31
+    rows = [(i, [] if i == 3 else (v / 64).tolist()) for i, v in enumerate(z)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = bit_slices.top_inner_products(df, F.col("vec_id") % 4 == 3, k=5).collect()
+    expected = []
+    for q in range(3, 40, 4):
+        best = sorted((-sum(int(a) * int(b) for a, b in zip(z[q], z[i])), i) for i in range(40) if i != q)[:5]
+        expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, got)) == expected
+    with pytest.raises(OverflowError):
+        bit_slices.SlicedIndex(np.array([[2**40], [5]])).best(np.array([2**40]), 1)
+
+
 def test_mix_meets_targets_and_cuts_texts(docs):
     mixed = mixing.mix_sources(docs, (5, 2, 1)).cache()
     rows = mixed.select("source", "size", "source_size", "target", "taken", "text").collect()
