@@ -6,6 +6,8 @@ table with the columns of ``documents``; the last returns token ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,25 @@ from searchtrends.llm.stored import stored
 from searchtrends.sources.tables import read_table
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def apart(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` on ``docs`` with other columns numbered, so that none has a name that the step uses itself."""
+    names = {c: c if c in COLUMNS else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    return step(docs.toDF(*names.values())).select(*[F.col(n).alias(c) for c, n in names.items()])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents whose quality scores below 0.3."""
     model = quality.fit_quality(docs, read_table(spark, base, "labels"))
-    return quality.score_quality(docs, model, "_score").where("_score >= 0.3").drop("_score")
+    return apart(docs, lambda d: quality.score_quality(d, model, "_score").where("_score >= 0.3"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that are more likely toxic than not."""
     model = toxicity.fit_toxicity(docs, read_table(spark, base, "labels"))
-    return toxicity.score_toxicity(docs, model, "_score").where("_score < 0.5").drop("_score")
+    return apart(docs, lambda d: toxicity.score_toxicity(d, model, "_score").where("_score < 0.5"))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -42,14 +53,16 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps one document of every group of near copies: that of least id, if ids are unique."""
-    keyed = with_row_keys(docs)
-    gone = near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("NOT kept")
-    return keyed.join(gone.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    def without_copies(docs: DataFrame) -> DataFrame:
+        keyed = with_row_keys(docs)
+        gone = near_dedup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("NOT kept")
+        return keyed.join(gone.select(F.col("doc_id").alias("_key")), "_key", "left_anti")
+    return apart(docs, without_copies)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeats and cuts the sources' documents until the sources stand at their target weights."""
-    return mixing.mixed_texts(mixing.mix_sources(docs, SOURCE_WEIGHTS)).select(docs.columns)
+    return apart(docs, lambda d: mixing.mixed_texts(mixing.mix_sources(d, SOURCE_WEIGHTS)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
