@@ -275,6 +275,13 @@ def test_language_model_scores_every_text(docs, texts):
         assert np.isfinite(rows[i]["score"]) and rows[i]["score"] < 0
 
 
+def test_language_model_scores_rows_without_or_with_repeated_id(spark):
+    rows = [(1, "a b"), (1, "a b c"), (None, "a"), (2, None)]
+    got = attention_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 2,
+                                   bpe.rank_file()).select("doc_id", "held_out", "n_tokens", "n_known").collect()
+    assert sorted(map(tuple, got), key=repr) == [(1, False, 3, 3), (1, False, 4, 4), (2, True, 1, 1), (None, True, 2, 2)]
+
+
 def test_windows_score_every_id_once():
     model = attention_lm.AttentionModel(np.ones(300), np.zeros(300, int), np.zeros(300, int))
     for n in (1, 15, 16, 17, 100):
