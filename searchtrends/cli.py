@@ -5,6 +5,7 @@
     python -m searchtrends.cli click-report --input EXPORT_DIR --out DIR [--archive DIR] [--sample 0.001]
     python -m searchtrends.cli compact-archive --archive DIR --journal DIR
     python -m searchtrends.cli regression  --input LINES --out DIR
+    python -m searchtrends.cli tune-regression --input LINES --out DIR [--reg-params 0.1 0.3] [--elastic-nets 0 1]
     python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR
                                            [--topic | --event-time | --moods LEXICON] [--available-now]
 
@@ -20,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from .operators.tuning import ELASTIC_NETS, REG_PARAMS
 from .schemas import SEARCH_CLICKS, SOCIAL_POSTS, SPEND_LINES
 
 
@@ -64,15 +66,23 @@ def archive_upkeep(spark: SparkSession, args) -> None:
         F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")).show()
 
 
-def regression(spark: SparkSession, args) -> None:
-    from .plans.spend import run_regression_job
+def _spend_lines(spark: SparkSession, args):
     if args.text:
         from .sources.text_lines import numbered_lines
-        lines = numbered_lines(spark, args.input, args.out).select(
+        return numbered_lines(spark, args.input, args.out).select(
             F.xxhash64("file_name", "line_no").alias("line_id"), "line")
-    else:
-        lines = spark.read.schema(SPEND_LINES).parquet(args.input)
-    run_regression_job(spark, lines, args.out, strict=args.strict)
+    return spark.read.schema(SPEND_LINES).parquet(args.input)
+
+
+def regression(spark: SparkSession, args) -> None:
+    from .plans.spend import run_regression_job
+    run_regression_job(spark, _spend_lines(spark, args), args.out, strict=args.strict)
+
+
+def tune_regression(spark: SparkSession, args) -> None:
+    from .plans.spend import run_tuning_job
+    run_tuning_job(spark, _spend_lines(spark, args), args.out, args.reg_params, args.elastic_nets).orderBy("rmse").show()
+    spark.read.parquet(f"{args.out}/errors").show()
 
 
 def trends(spark: SparkSession, args) -> None:
@@ -117,6 +127,12 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--out", required=True)
     r.add_argument("--text", action="store_true", help="input is plain text files")
     r.add_argument("--strict", action="store_true")
+    n = sub.add_parser("tune-regression", help="choose the spend model's regularisation by cross-validation")
+    n.add_argument("--input", required=True)
+    n.add_argument("--out", required=True)
+    n.add_argument("--text", action="store_true", help="input is plain text files")
+    n.add_argument("--reg-params", type=float, nargs="+", default=REG_PARAMS)
+    n.add_argument("--elastic-nets", type=float, nargs="+", default=ELASTIC_NETS)
     t = sub.add_parser("trends", help="live top-k hashtags per sliding arrival window")
     t.add_argument("--source", required=True)
     t.add_argument("--sink", required=True)
@@ -132,7 +148,8 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
     spark = _session()
     {"clickstream": clickstream, "click-csv": click_csv, "click-report": click_report,
-     "compact-archive": archive_upkeep, "regression": regression, "trends": trends}[args.cmd](spark, args)
+     "compact-archive": archive_upkeep, "regression": regression, "tune-regression": tune_regression,
+     "trends": trends}[args.cmd](spark, args)
 
 
 if __name__ == "__main__":

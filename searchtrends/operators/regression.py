@@ -110,28 +110,32 @@ def fit_line(train: DataFrame, reg_param: float = REG_PARAM, elastic_net: float
     return LineModel(float(model.coefficients[0]), float(model.intercept), n)
 
 
-def closed_form_moments(train: DataFrame) -> DataFrame:
-    """One row of the population moments the one-feature elastic net depends on."""
-    return train.agg(F.count(F.lit(1)).alias("n"), F.avg("feature").alias("mx"),
-                     F.avg("label").alias("my"), F.stddev_pop("feature").alias("sx"),
-                     F.stddev_pop("label").alias("sy"), F.covar_pop("feature", "label").alias("cxy"))
+def moments() -> list[Column]:
+    """The population moments the one-feature elastic net depends on, as aggregates."""
+    return [F.count(F.lit(1)).alias("n"), F.avg("feature").alias("mx"), F.avg("label").alias("my"),
+            F.stddev_pop("feature").alias("sx"), F.stddev_pop("label").alias("sy"),
+            F.covar_pop("feature", "label").alias("cxy")]
 
 
-def closed_form_line(train: DataFrame, reg_param: float = REG_PARAM,
-                     elastic_net: float = ELASTIC_NET) -> DataFrame:
-    """(n_train, slope, intercept) of the exact one-feature elastic-net optimum.
+def best_slope(reg_param: Column, elastic_net: Column) -> Column:
+    """The slope of the exact one-feature elastic-net optimum, from ``moments``.
 
     z = cov(x, y) / sd(x); slope = sign(z) max(|z| - lambda alpha, 0) /
-    (sd(x) (1 + lambda (1 - alpha) / sd(y))); intercept = mean(y) - slope mean(x).
+    (sd(x) (1 + lambda (1 - alpha) / sd(y))).
     """
-    m = closed_form_moments(train)
     spread = (F.col("sx") > 0) & (F.col("sy") > 0)
     sx = F.when(spread, F.col("sx"))
     sy = F.when(spread, F.col("sy"))
     z = F.col("cxy") / sx
-    shrunk = F.signum(z) * F.greatest(F.abs(z) - F.lit(reg_param * elastic_net), F.lit(0.0))
-    fitted = shrunk / (sx * (F.lit(1.0) + F.lit(reg_param * (1 - elastic_net)) / sy))
+    shrunk = F.signum(z) * F.greatest(F.abs(z) - reg_param * elastic_net, F.lit(0.0))
+    fitted = shrunk / (sx * (F.lit(1.0) + reg_param * (F.lit(1.0) - elastic_net) / sy))
     # A constant feature or label leaves only the intercept, as MLlib does.
-    slope = F.when(spread, fitted).when(F.col("n") > 0, F.lit(0.0))
-    return m.select(F.col("n").alias("n_train"), slope.alias("slope"),
-                    (F.col("my") - slope * F.col("mx")).alias("intercept"))
+    return F.when(spread, fitted).when(F.col("n") > 0, F.lit(0.0))
+
+
+def closed_form_line(train: DataFrame, reg_param: float = REG_PARAM,
+                     elastic_net: float = ELASTIC_NET) -> DataFrame:
+    """(n_train, slope, intercept) of the exact optimum; intercept = mean(y) - slope mean(x)."""
+    slope = best_slope(F.lit(reg_param), F.lit(elastic_net))
+    return train.agg(*moments()).select(F.col("n").alias("n_train"), slope.alias("slope"),
+                                        (F.col("my") - slope * F.col("mx")).alias("intercept"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import sessions as V
+from ..operators import suggestions as G
+from ..session import job_dir
 from ..sources.tables import read_table
 
 
@@ -18,6 +20,13 @@ def query_reformulations(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.reformulations(V.log_entries(read_table(spark, base_dir, "search_log")))
 
 
+def search_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the search box's suggestions for everything a person may have typed, and reads them back."""
+    path = job_dir(spark, "suggestions")
+    G.publish(G.suggestions(read_table(spark, base_dir, "search_log")), path)
+    return G.current(spark, path)
+
+
 # --- the same results as DuckDB statements ---------------------------------------------
 
 SESSIONS_SQL = r"""
@@ -42,3 +51,12 @@ SELECT user_id, session, started_at, path, ends_in_click,
 QUERY_REFORMULATIONS_SQL = f"""WITH {SESSIONS_SQL}
 SELECT asked AS query, query AS next_query, count(*) AS n, count(DISTINCT user_id) AS users
 FROM s WHERE NOT starts AND NOT is_click AND NOT clicked AND asked <> query GROUP BY ALL"""
+
+SEARCH_SUGGESTIONS_SQL = r"""WITH
+q AS (SELECT trim(regexp_replace(lower(replace(query, 'İ', 'i̇')), '(\p{L})σ([^\p{L}]|$)', '\1ς\2', 'g'),
+                  chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS query, user_id
+      FROM search_log WHERE NOT is_click),
+u AS (SELECT query, count(DISTINCT user_id) AS users FROM q WHERE query <> '' GROUP BY query),
+p AS (SELECT substring(query, 1, CAST(unnest(range(1, length(query) + 1)) AS INT)) AS prefix, query, users FROM u)
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY users DESC, query) AS INT) AS rank, query, users
+FROM p QUALIFY rank <= 10"""

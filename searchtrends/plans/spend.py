@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import regression as R
+from ..operators import tuning as U
 from ..session import job_dir
 from ..sources.tables import read_table
 
@@ -89,6 +93,42 @@ def regression_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_regression_job(spark, _lines(spark, base_dir), job_dir(spark, "regression"))
 
 
+def run_tuning_job(spark: SparkSession, lines: DataFrame, out_dir: str,
+                   reg_params: Sequence[float] = U.REG_PARAMS,
+                   elastic_nets: Sequence[float] = U.ELASTIC_NETS) -> DataFrame:
+    """Tries every pair of settings by cross-validation and fits the best one.
+
+    Writes ``quarantine`` (rejected lines with a reason), ``settings`` (the mean
+    error of each pair, null if there was nothing to judge it by, and which one is
+    ``chosen``; of equal ones the first),
+    ``model`` (the chosen settings fitted on all training points) and ``errors``
+    (error on the test points beside that of the usual settings) under
+    ``out_dir``; returns the settings read back.
+    """
+    R.rejected_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    folded = U.with_fold(R.labeled_points(lines))
+    errors = {(r.reg_param, r.elastic_net): r.rmse for r in U.cross_validated(folded, reg_params, elastic_nets).collect()}
+    tried = sorted(((float(r), float(e), errors.get((r, e))) for r, e in product(reg_params, elastic_nets)),
+                   key=lambda r: (r[2] is None, r[2], r[:2]))
+    spark.createDataFrame([(*r, i == 0) for i, r in enumerate(tried)],
+                          "reg_param double, elastic_net double, rmse double, chosen boolean") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/settings")
+    train, test = folded.where("fold IS NOT NULL"), folded.where("fold IS NULL")
+    model, usual = R.fit_line(train, *tried[0][:2]), R.fit_line(train)
+    model.save(spark, f"{out_dir}/model")
+
+    def rmse(line: R.LineModel):
+        return F.sqrt(F.avg((line.predict(F.col("feature")) - F.col("label")) ** 2))
+    test.agg(F.count("*").alias("n_test"), rmse(model).alias("rmse"), rmse(usual).alias("usual_rmse")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/errors")
+    return spark.read.parquet(f"{out_dir}/settings")
+
+
+def regression_tuning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chooses the spend model's regularisation, fits and saves it; returns the error of every setting."""
+    return run_tuning_job(spark, _lines(spark, base_dir), job_dir(spark, "regression-tuning"))
+
+
 # --- the same results as DuckDB statements ---------------------------------------------
 
 WS_CHARS = "(chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
@@ -140,3 +180,17 @@ SELECT line_id, label, feature, {PREDICTION_SQL} AS prediction FROM points WHERE
 REGRESSION_STREAM_SCORE_SQL = f"""WITH {FIT_SQL}
 SELECT line_id, feature, {PREDICTION_SQL} AS prediction FROM points"""
 TEXT_LINE_SCAN_SQL = "SELECT line_id, line FROM spend_lines"
+
+# Each fold's points are scored one by one with the line fitted on the other four.
+REGRESSION_TUNING_JOB_SQL = f"""WITH {PARSED_LINES_SQL},
+tr AS (SELECT feature AS x, label AS y, CAST(floor(10 *
+         (('0x' || substr(md5('split:' || CAST(line_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0)) AS INT) AS fold
+       FROM points WHERE side = 'train'),
+mo AS (SELECT f.k AS fold, avg(x) AS mx, avg(y) AS my, stddev_pop(x) AS sx, stddev_pop(y) AS sy, covar_pop(x, y) AS c
+       FROM tr, range(5) f(k) WHERE tr.fold <> f.k GROUP BY f.k),
+se AS (SELECT r, e FROM unnest([0.01::DOUBLE, 0.03, 0.1, 0.3, 1]) a(r), unnest([0::DOUBLE, 0.5, 0.8, 1]) b(e)),
+li AS (SELECT fold, r, e, my, mx, sign(c / sx) * greatest(abs(c / sx) - r * e, 0) / (sx * (1 + r * (1 - e) / sy)) AS s
+       FROM mo, se),
+er AS (SELECT r, e, fold, sqrt(avg(power(y - (my - s * mx) - s * x, 2))) AS rmse FROM tr JOIN li USING (fold) GROUP BY ALL),
+al AS (SELECT r AS reg_param, e AS elastic_net, avg(rmse) AS rmse FROM er GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY rmse, reg_param, elastic_net) = 1 AS chosen FROM al"""
