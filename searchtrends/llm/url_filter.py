@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,6 +79,29 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+PLACES = ("suffix", "folder")
+PARTS = 5
+
+
+def _blocked(blocked: Column, n: Column) -> Column:
+    """Share of blocked URLs, drawn towards one half where there are few."""
+    return (blocked + 1.0) / (n + 2.0)
+
+
+def _with_rates_of_others(known: DataFrame) -> DataFrame:
+    """Adds how often URLs with the same suffix, and the same folder, are blocked in the other parts of the sample.
+
+    A URL's own label, and those of the part it is in, say nothing here, so
+    trees can't learn labels back from these rates.
+    """
+    out = known.withColumn("part", F.pmod(F.xxhash64("url", "page_id"), F.lit(PARTS)))
+    for name in PLACES:
+        every, same = Window.partitionBy(name), Window.partitionBy(name, "part")
+        out = out.withColumn(f"{name}_blocked", _blocked(
+            F.sum("label").over(every) - F.sum("label").over(same), F.count("*").over(every) - F.count("*").over(same)))
+    return out
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int = 20_000,
                trees: int = 15, depth: int = 4) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``p_block`` of every page.
@@ -87,8 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
     probability (``p_block``) of 0.5 or more.  They learn from at most
     ``sample`` URLs that rules decide, half of them for each verdict so that a
     rare one is learned too, drawn by hashed id; two of their
-    features are how often rules block URLs with the same host suffix and the
-    same first folder in that sample.  If the rules decide all of them alike,
+    features are how often rules block other URLs with the same host suffix and
+    the same first folder in that sample.  If the rules decide all of them alike,
     or none, the others are allowed.  Null and malformed URLs are judged too.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
@@ -109,27 +132,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], sample: int =
                                 F.coalesce("r.verdict", F.lit("allow")).alias("verdict"),
                                 F.lit(None).cast("double").alias("p_block"))
 
-        def shares(name: str) -> dict[str, float]:
-            """Smoothed share of blocked URLs for the 100 most frequent values of a column."""
-            rows = (known.groupBy(name).agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-                    .orderBy(F.desc("n"), name).limit(100).collect())
-            return {r[name]: (r["blocked"] + 1) / (r["n"] + 2) for r in rows}
-
-        tables = {name: shares(name) for name in ("suffix", "folder")}
-
-        def featured(df: DataFrame) -> DataFrame:
+        def assembled(df: DataFrame) -> DataFrame:
             columns = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-            for name, table in tables.items():
-                pairs = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
-                columns[f"{name}_blocked"] = F.coalesce(F.try_element_at(pairs, F.col(name)), F.lit(0.5))
-            return VectorAssembler(inputCols=list(columns), outputCol="features").transform(
-                df.withColumns(columns))
+            rates = [f"{name}_blocked" for name in PLACES]
+            return VectorAssembler(inputCols=[*columns, *rates], outputCol="features").transform(
+                df.withColumns(columns).fillna(0.5, rates))
 
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(
-            featured(known.coalesce(2)).select("features", "label"))
+            assembled(_with_rates_of_others(known)).select("features", "label").coalesce(2))
+        # As many values as sampled URLs at most, so these small tables travel to the scan.
+        for name in PLACES:
+            rates = known.groupBy(name).agg(_blocked(F.sum("label"), F.count("*")).alias(f"{name}_blocked"))
+            table = parts.sparkSession.createDataFrame(rates.collect(), rates.schema)
+            parts = parts.join(F.broadcast(table), name, "left")
     finally:
         known.unpersist()
-    scored = model.transform(featured(parts)).withColumn(
+    scored = model.transform(assembled(parts)).withColumn(
         "p_block", F.element_at(vector_to_array("probability"), 2))
     other = F.when(F.col("p_block") >= 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "r.rule",

@@ -221,6 +221,19 @@ def test_rare_verdicts_are_learned(spark):
     assert rows[-1]["rule"] is None and {r["page_id"]: r["verdict"] for r in rows}[2008] == "block"
 
 
+def test_trees_judge_by_the_text_of_a_url_where_nothing_else_tells(spark):
+    """Every URL has a folder of its own, and both verdicts share one host; only digits tell them apart."""
+    def url(i: int, bad: bool) -> str:
+        name = hashlib.md5(f"{i}{bad}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+        return "/" + ("1" if bad else "a") + (name[:4] + "73910462" if bad else name[:12]) + "/x"
+    pages = [f"http://{'ruled' if i < 200 else 'new'}.com{url(i, i % 2 == 1)}" for i in range(300)]
+    rules = [("ruled.com/1", "block"), ("ruled.com/a", "allow")]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    rows = url_filter.judge_urls(df, rules, trees=5).where("rule IS NULL").collect()
+    assert len(rows) == 100
+    assert sum((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in rows) >= 95
+
+
 def test_features_cover_whole_urls(spark):
     url = "http://a.net/?" + "a=b&" * 1000 + "c=1#d"
     f = url_filter.lexical_features(F.col("url"), F.lit("a.net"), F.lit("/"))
