@@ -6,6 +6,9 @@
     python -m searchtrends.cli compact-archive --archive DIR --journal DIR
     python -m searchtrends.cli regression  --input LINES --out DIR
     python -m searchtrends.cli tune-regression --input LINES --out DIR [--reg-params 0.1 0.3] [--elastic-nets 0 1]
+    python -m searchtrends.cli suggestions --input SEARCH_LOG --out DIR
+    python -m searchtrends.cli click-through --source FEED_DIR --out DIR --checkpoint DIR [--available-now]
+    python -m searchtrends.cli label-posts --input POSTS --lexicon LEXICON --out DIR [--live --checkpoint DIR]
     python -m searchtrends.cli trends      --source FEED_DIR --sink DIR --checkpoint DIR
                                            [--topic | --event-time | --moods LEXICON] [--available-now]
 
@@ -22,7 +25,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from .operators.tuning import ELASTIC_NETS, REG_PARAMS
-from .schemas import SEARCH_CLICKS, SOCIAL_POSTS, SPEND_LINES
+from .schemas import SEARCH_CLICKS, SEARCH_LOG, SOCIAL_POSTS, SPEND_LINES
 
 
 def _session() -> SparkSession:
@@ -85,11 +88,39 @@ def tune_regression(spark: SparkSession, args) -> None:
     spark.read.parquet(f"{args.out}/errors").show()
 
 
+def publish_suggestions(spark: SparkSession, args) -> None:
+    from .operators.suggestions import publish, suggestions
+    publish(suggestions(spark.read.schema(SEARCH_LOG).parquet(args.input)), args.out)
+
+
+def _trigger(args) -> dict:
+    return {"availableNow": True} if args.available_now else {"processingTime": "1 second"}
+
+
+def click_through(spark: SparkSession, args) -> None:
+    from .streaming.click_through import start_click_through
+    from .streaming.replay import read_feed
+    start_click_through(read_feed(spark, args.source, SEARCH_LOG), args.out, args.checkpoint, _trigger(args)).awaitTermination()
+
+
+def label_posts(spark: SparkSession, args) -> None:
+    lexicon = spark.read.parquet(args.lexicon)
+    if args.live:
+        from .operators.sentiment import Lexicon
+        from .streaming.posts import start_labelling
+        from .streaming.replay import read_feed
+        start_labelling(read_feed(spark, args.input, SOCIAL_POSTS), Lexicon(lexicon), f"{args.out}/labels",
+                        f"{args.out}/quarantine", args.checkpoint or f"{args.out}/checkpoint", _trigger(args)).awaitTermination()
+    else:
+        from .plans.posts import run_post_sentiment_job
+        run_post_sentiment_job(spark, spark.read.schema(SOCIAL_POSTS).parquet(args.input), lexicon, args.out)
+
+
 def trends(spark: SparkSession, args) -> None:
     from .streaming import trends as TR
     from .streaming.replay import read_feed
     stream = read_feed(spark, args.source, SOCIAL_POSTS, files_per_batch=args.files_per_batch)
-    trigger = {"availableNow": True} if args.available_now else {"processingTime": "1 second"}
+    trigger = _trigger(args)
     if args.moods:
         from .operators.sentiment import Lexicon
         from .streaming.posts import start_mood_board
@@ -133,6 +164,21 @@ def main(argv: list[str] | None = None) -> None:
     n.add_argument("--text", action="store_true", help="input is plain text files")
     n.add_argument("--reg-params", type=float, nargs="+", default=REG_PARAMS)
     n.add_argument("--elastic-nets", type=float, nargs="+", default=ELASTIC_NETS)
+    g = sub.add_parser("suggestions", help="publish the search box's suggestions for every prefix")
+    g.add_argument("--input", required=True)
+    g.add_argument("--out", required=True)
+    k = sub.add_parser("click-through", help="live click-through rate of every query and day")
+    k.add_argument("--source", required=True)
+    k.add_argument("--out", required=True)
+    k.add_argument("--checkpoint", required=True)
+    k.add_argument("--available-now", action="store_true")
+    b = sub.add_parser("label-posts", help="label posts by the sentiment of their main sentence")
+    b.add_argument("--input", required=True)
+    b.add_argument("--lexicon", required=True)
+    b.add_argument("--out", required=True)
+    b.add_argument("--live", action="store_true", help="input is a feed folder that posts keep arriving in")
+    b.add_argument("--checkpoint", help="with --live (default: below --out)")
+    b.add_argument("--available-now", action="store_true")
     t = sub.add_parser("trends", help="live top-k hashtags per sliding arrival window")
     t.add_argument("--source", required=True)
     t.add_argument("--sink", required=True)
@@ -149,6 +195,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     {"clickstream": clickstream, "click-csv": click_csv, "click-report": click_report,
      "compact-archive": archive_upkeep, "regression": regression, "tune-regression": tune_regression,
+     "suggestions": publish_suggestions, "click-through": click_through, "label-posts": label_posts,
      "trends": trends}[args.cmd](spark, args)
 
 

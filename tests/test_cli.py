@@ -59,3 +59,32 @@ def test_report_from_export_files(spark, tmp_path, capsys):
                                        ("two.csv", 4, "invalid", "time_spent_missing")]
     cli.main(["click-report", "--input", str(tmp_path / "in"), "--out", str(tmp_path / "half"), "--sample", "0.5"])
     assert 250 < spark.read.parquet(str(tmp_path / "half" / "archive")).count() < 450
+
+
+def test_posts_are_labelled_alike_in_batch_and_live(spark, tmp_path):
+    import datetime as dt
+
+    from searchtrends.schemas import SENTIMENT_LEXICON, SOCIAL_POSTS
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Posts made up for the test.
+    posts = [(1, 1, t0, t0, "en", "Bad. A good day!"), (2, 1, t0, t0, "en", "bad"), (3, 1, t0, t0, "en", None)]
+    spark.createDataFrame(posts, SOCIAL_POSTS).write.parquet(str(tmp_path / "posts"))
+    spark.createDataFrame([("good", 1), ("bad", -1)], SENTIMENT_LEXICON).write.parquet(str(tmp_path / "words"))
+    for name, more in (("batch", []), ("live", ["--live", "--available-now"])):
+        out = tmp_path / name
+        cli.main(["label-posts", "--input", str(tmp_path / "posts"), "--lexicon", str(tmp_path / "words"), "--out", str(out), *more])
+        labels = spark.read.parquet(str(out / "labels")).select("post_id", "sentence", "label").orderBy("post_id").collect()
+        assert [tuple(r) for r in labels] == [(1, "A good day!", "POSITIVE"), (2, "bad", "NEGATIVE")]
+        assert spark.read.parquet(str(out / "quarantine")).count() == 1
+
+
+def test_search_log_commands(spark, sf001, tmp_path):
+    from searchtrends.operators.suggestions import current
+    from searchtrends.streaming.click_through import current_rates
+    log = f"{sf001}/search_log.parquet"
+    cli.main(["suggestions", "--input", log, "--out", str(tmp_path / "box")])
+    assert current(spark, str(tmp_path / "box")).count() > 0
+    spark.read.parquet(log).limit(200).write.parquet(str(tmp_path / "feed"))
+    cli.main(["click-through", "--source", str(tmp_path / "feed"), "--out", str(tmp_path / "rates"),
+              "--checkpoint", str(tmp_path / "ck"), "--available-now"])
+    assert current_rates(spark, str(tmp_path / "rates")).count() > 0
