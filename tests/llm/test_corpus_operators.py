@@ -321,12 +321,15 @@ def test_training_windows_come_from_anywhere_in_long_texts(spark):
     tokens, frequent = bpe.Ranks.read(bpe.rank_file()).tokens, [b"early", b"late"]
     known, counts = spark.sparkContext.broadcast((tokens, frequent)), np.ones(len(tokens) + 3)
     counts[-2:] = 9
-    model = attention_lm.AttentionModel(counts, np.zeros(len(counts), int), np.zeros(len(counts), int))
-    every = 8 * len(model.windows(attention_lm.SubwordIds(tokens, frequent).of(texts[0])))
-    assert attention_lm.drawn_windows(df, known, lambda: model, 1).count() == every
-    drawn = [np.frombuffer(x["seen"], np.int32) for x in
-             attention_lm.drawn_windows(df, known, lambda: model, 4).collect()]
-    for word in model.of_id[-2:]:
+    every = 8 * len(attention_lm.text_windows(attention_lm.SubwordIds(tokens, frequent).of(texts[0]), -1))
+
+    def windows(one_of: int) -> list[np.ndarray]:
+        read = attention_lm.windows_and_company(df, known, counts, one_of).where("seen IS NOT NULL")
+        return [np.frombuffer(x["seen"], np.int32) for x in read.collect()]
+
+    assert len(windows(1)) == every
+    drawn = windows(4)
+    for word in (len(tokens) + 1, len(tokens) + 2):
         assert every / 12 < sum(word in x for x in drawn) < every / 6
 
 
