@@ -308,17 +308,18 @@ def archive_top_queries_range(spark: SparkSession, base_dir: str,
 
 
 def rewrite_archive_days(batch: DataFrame, received_so_far: DataFrame, path: str,
-                         normalised: bool = False) -> None:
+                         normalised: bool = False, laid_out: bool = False) -> None:
     """Rerun-safe archiving of one batch.
 
     Every day the batch touches is rewritten with all valid clicks of that day
     received so far; days the batch does not touch are left alone.  Inputs are
-    raw clicks, or valid normalised clicks when ``normalised`` is set.
+    raw clicks, or valid normalised clicks when ``normalised`` is set; with
+    ``laid_out`` they lie together by day already and are not shuffled again.
     """
     prep = (lambda df: df) if normalised else C.valid_clicks
     days = prep(batch).select("date_partition").distinct()
-    rows = prep(received_so_far).join(days, "date_partition", "left_semi")
-    overwrite_archive_days(rows.select(*ARCHIVE.fieldNames()), path)
+    rows = prep(received_so_far).join(F.broadcast(days), "date_partition", "left_semi")
+    overwrite_archive_days(rows.select(*ARCHIVE.fieldNames()), path, laid_out=laid_out)
 
 
 def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,13 +328,14 @@ def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFram
     Batches are the clicks received on one UTC date, taken in date order; the
     result is the archive read back.  Clicks are validated and deduplicated
     once (copies share their arrival time, so every batch sees them the same
-    way) and kept for the sequence of runs.
+    way) and kept, together by day, for the sequence of runs.
     """
     rday = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
     raw = _raw(spark, base_dir).select("click_id", "query", "click_time", "time_spent",
                                         "received_at")
     deduped = C.dedup_clicks(raw.where(C.is_valid_click())).withColumn("_rday", rday)
-    valid = C.normalize(deduped, keep=("_rday",)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = (C.normalize(deduped, keep=("_rday",)).hint("rebalance", "date_partition")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     path = f"{job_dir(spark, 'click-archive-days')}/archive"
     try:
         days = [r[0] for r in raw.select(rday.alias("d")).distinct().orderBy("d").collect()]
@@ -341,7 +343,8 @@ def click_archive_overwrite_days(spark: SparkSession, base_dir: str) -> DataFram
             return spark.createDataFrame([], ARCHIVE)
         for day in days + days[-1:]:
             rewrite_archive_days(valid.where(F.col("_rday") == F.lit(day)),
-                                 valid.where(F.col("_rday") <= F.lit(day)), path, normalised=True)
+                                 valid.where(F.col("_rday") <= F.lit(day)), path, normalised=True,
+                                 laid_out=True)
     finally:
         valid.unpersist()
     return read_archive(spark, path)

@@ -42,11 +42,15 @@ def append_archive(df: DataFrame, path: str, files_per_day: int | None = None) -
      .partitionBy("date_partition").parquet(path))
 
 
-def overwrite_archive_days(df: DataFrame, path: str, files_per_day: int | None = None) -> None:
-    """Rewrites exactly the date_partition folders present in ``df``."""
-    (_layout(df, files_per_day).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_partition").parquet(path))
+def overwrite_archive_days(df: DataFrame, path: str, files_per_day: int | None = None,
+                           laid_out: bool = False) -> None:
+    """Rewrites exactly the date_partition folders present in ``df``.
+
+    Rows that already lie together by day (``laid_out``) are written where they are.
+    """
+    rows = df if laid_out else _layout(df, files_per_day)
+    rows.write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("date_partition").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str, first_day: str | None = None,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchtrends.operators import clicks as C
-from searchtrends.plans.clicks import rewrite_archive_days, run_clickstream_job
+from searchtrends.plans.clicks import click_archive_overwrite_days, rewrite_archive_days, run_clickstream_job
 from searchtrends.schemas import SEARCH_CLICKS
 from searchtrends.sources import archive
 from searchtrends.sources.archive import append_archive, compact_archive, read_archive
@@ -53,6 +53,16 @@ def test_rewrite_days_replaces_only_touched_days(spark, tmp_path):
         (1, "2026-03-01"), (2, "2026-03-02"), (3, "2026-03-01")]
 
 
+def test_daily_rewrites_do_not_shuffle_the_clicks_again(spark, tmp_path, monkeypatch):
+    items = [(i, "Q", f"2026-03-{1 + i % 3:02d} 10:00:00", 1 + i % 5) for i in range(30)]
+    clicks(spark, items + items[:9]).write.parquet(str(tmp_path / "search_clicks.parquet"))
+    laid_out = []
+    monkeypatch.setattr(archive, "_layout", lambda df, _: laid_out.append(df) or df)
+    back = click_archive_overwrite_days(spark, str(tmp_path))
+    assert sorted((r.click_id, r.date_partition) for r in back.collect()) == [(i, t[:10]) for i, _, t, _ in items]
+    assert not laid_out
+
+
 def test_clickstream_job_outputs(spark, tmp_path):
     raw = clicks(spark, [(1, "TV", "2026-03-01 10:00:00", 1), (2, "tv", "2026-03-01 10:05:00", 1),
                          (2, "tv", "2026-03-01 10:05:00", 1), (3, "", "2026-03-01 10:00:00", 1),
