@@ -2,14 +2,12 @@
 
 A text is read as its words in lower case and an end mark.  The words that the
 training texts use most have an id each; all others are encoded into subword
-ids.  The model reads ids and predicts the next one in up to three steps: its family,
-its group in the family, then the id within the group.  Frequent ids are families of
-their own; the others share one with ids of the same kind that keep the same company
-(of one language, say), in groups of a like count.
+ids.  The model reads ids and predicts the next one by turns in a binary tree, where
+ids of the same kind that keep the same company (of one language, say) lie together.
 Windows overlap, so that every id is scored once and, but for the beginning of
 a text, with at least half a window of context.  Counts and company come from all
-training texts; the attention weights are trained by the tasks, on windows from
-anywhere in the texts whose number grows with the corpus.
+training texts, and the attention weights learn from each of their ids once, however
+large the corpus is.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +28,10 @@ from .shared import shared
 from .stored import stored
 
 WINDOW, WIDTH = 32, 16
-OWN_FAMILY, TOPICS, KINDS = 104, 8, 3  # families of one id; the others by company and kind of id
-GROUP_SIZES = 32, 64, 128  # ids of the first groups of a family, by count
-LARGEST = 256  # ids of each further group
+TOPICS, COMPANIONS = 8, 104  # groups of ids by company, and frequent ids whose company tells them apart
+TOP_LEVELS = 5  # of the tree of classes
 FREQUENT = 50_000  # words with an id of their own
-EVERY, LEAST_WINDOWS = 16, 100_000  # one of so many windows is trained on; below so many, more of them
-TURNS, COPY_WINDOWS = 4, 20_000  # turns of training, and windows that a copy of the model learns from in each
+TURNS, COPY_WINDOWS = 4, 100_000  # turns of training, and windows that a copy of the model learns from in each
 UNITS, COMPANY_UNITS = 2.0**20, 2.0**6  # whole parts of 1 in which tasks send moves and company
 COMPANY_IDS = 2**24  # ids after which a task sends the company it has gathered
 
@@ -50,29 +45,29 @@ class SubwordIds(dict):
     """Ids of words: one for a frequent word, else those of its subwords with a blank before it.
 
     The end mark follows the ``tokens``, and the ``frequent`` words follow it.
-    Words that were met before are remembered.
+    Words that were met before are remembered.  Each word's ids are the bytes of
+    32-bit numbers, which take little memory and are quickly joined to a text's.
     """
 
     def __init__(self, tokens: list[bytes], frequent: list[bytes]):
         self.end = len(tokens)
-        self.known = {w: (self.end + 1 + i,) for i, w in enumerate(frequent)}
+        self.known = {w: np.int32(self.end + 1 + i).tobytes() for i, w in enumerate(frequent)}
         super().__init__(self.known)
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
             t: i for i, t in enumerate(tokens)}).encode_ordinary
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) > 500_000:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > 300_000:
             self.clear()
             self.update(self.known)
-        ids = self[word] = tuple(self.encode(" " + word.decode("utf-8", "replace")))
+        ids = self[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")), np.int32).tobytes()
         return ids
 
     def of(self, text: str | None) -> np.ndarray:
         return self.of_words(text_words(text))
 
     def of_words(self, words: list[bytes]) -> np.ndarray:
-        ids = list(chain.from_iterable(map(self.__getitem__, words)))
-        return np.array([*ids, self.end], np.int64)
+        return np.frombuffer(b"".join([*map(self.__getitem__, words), np.int32(self.end).tobytes()]), np.int32)
 
 
 def text_windows(ids: np.ndarray, blank: int) -> np.ndarray:
@@ -83,58 +78,81 @@ def text_windows(ids: np.ndarray, blank: int) -> np.ndarray:
     """
     half = WINDOW // 2
     n = -(-len(ids) // half)
-    padded = np.full(half * (n + 1) + 1, blank, np.int64)
+    padded = np.full(half * (n + 1) + 1, blank, np.int32)
     padded[half + 1:half + 1 + len(ids)] = ids
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::half]
 
 
+def _cost(odds: np.ndarray) -> np.ndarray:
+    """Minus the log probability of what has these log odds."""
+    return np.log1p(np.exp(-np.abs(odds))) - np.minimum(odds, 0)
+
+
 class AttentionModel:
     """One causal attention layer over token ids.
 
-    Every id is a class.  Classes are numbered by family and group, so those of one
-    group lie side by side; ``of_id`` leads from ids to classes.
+    Every id is a class.  A class is predicted by turns to the left or right in a
+    binary tree over all classes.  Classes of one topic and kind lie side by side, and
+    each node halves what its classes count, so frequent ids take few turns;
+    ``of_id`` leads from ids to classes.
     All trained numbers are rows of one table, so that tasks can train copies
     of a model and the changes of each row can be averaged.
     """
 
     def __init__(self, counts: np.ndarray, topic: np.ndarray, kind: np.ndarray):
-        order = np.argsort(-counts, kind="stable")
         self.classes = len(counts)
-        family, group = np.arange(len(order)), np.zeros(len(order), np.int64)
-        family[OWN_FAMILY:] = OWN_FAMILY + (topic * KINDS + kind)[order[OWN_FAMILY:]]
-        ends = np.cumsum([*GROUP_SIZES, *[LARGEST] * (len(counts) // LARGEST + 1)])
-        for f in range(OWN_FAMILY, OWN_FAMILY + TOPICS * KINDS):
-            at = np.flatnonzero(family == f)
-            group[at] = np.searchsorted(ends, np.arange(len(at)), "right")
-        by_group = np.lexsort((group, family))
-        self.of_id = np.empty(len(counts), np.int64)
-        self.of_id[order[by_group]] = np.arange(len(counts))
-        family = np.unique(family[by_group], return_inverse=True)[1]
-        group = np.unique(family * (len(ends) + 1) + group[by_group], return_inverse=True)[1]
-        # Steps of a prediction: what each class belongs to, where the choices of each parent begin, and their shares.
-        self.steps, parent, n = {}, np.zeros_like(family), counts[order[by_group]] + 1
-        for name, own in {"family": family, "group": group, "class": np.arange(len(family))}.items():
-            first = np.unique(own, return_index=True)[1]
-            total = np.bincount(own, n)
-            share = np.log(total / np.bincount(parent, n)[parent[first]]).astype(np.float32)
-            bounds = np.searchsorted(parent[first], np.arange(parent.max(initial=-1) + 2))
-            self.steps[name], parent = (own, bounds, share), own
+        order = np.lexsort((-counts, kind, topic))
+        self.of_id = np.empty(self.classes, np.int32)
+        self.of_id[order] = np.arange(self.classes)
+        self._plant(np.concatenate([[0], np.cumsum(counts[order] + 1.0)]))
         r, parts = np.random.default_rng(5), {
             "embed": (self.classes + 1, 0.3), "place": (WINDOW, 0.1), "q": (WIDTH, 0.3), "k": (WIDTH, 0.3),
-            "v": (WIDTH, 0.3), **{name: (len(share), 0.1 if name == "family" else 0)
-                                  for name, (_, _, share) in self.steps.items()}}
+            "v": (WIDTH, 0.3), "node": (self.classes - 1, 0)}
         self.first = dict(zip(parts, np.cumsum([0, *(n for n, _ in parts.values())]).tolist()))
         self.end = {name: self.first[name] + n for name, (n, _) in parts.items()}
         self.table = np.concatenate([r.normal(0, x, (n, WIDTH)) for n, x in parts.values()]).astype(np.float32)
         self.squares = np.zeros(len(self.table), np.float32)  # of each row's gradients, summed up
         self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
+    def _plant(self, until: np.ndarray) -> None:
+        """Grows the tree; ``until`` has what the classes before each one count, and the total.
+
+        Node i parts classes up to i from those behind; ``share`` has the log odds of a turn to
+        the right.  The ``top`` nodes are above so many classes that all their odds are computed for
+        each: ``side`` is 1 where a class lies to the right, -1 to the left, 0 elsewhere.
+        ``path`` has the other nodes above each class, one class after the other.
+        """
+        low, high = np.array([0]), np.array([self.classes])
+        self.share, top, above, below = np.zeros(self.classes - 1, np.float32), [], [], []
+        self.side = np.zeros((self.classes, 2 ** TOP_LEVELS - 1), np.int8)
+        for level in range(self.classes):
+            cut = np.clip(np.searchsorted(until, (until[low] + until[high]) / 2), low + 1, high - 1)
+            self.share[cut - 1] = np.log((until[high] - until[cut]) / (until[cut] - until[low]))
+            if level < TOP_LEVELS:
+                for i, (a, b, c) in enumerate(zip(low, cut, high), len(top)):
+                    self.side[a:b, i], self.side[b:c, i] = -1, 1
+                top += (cut - 1).tolist()
+            else:
+                size = high - low
+                above.append(np.repeat(cut - 1, size))
+                below.append(np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size))
+            low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
+            some = np.flatnonzero(high - low > 1)
+            low, high = low[some], high[some]
+            if not len(low):
+                break
+        self.top, self.side = np.array(top), self.side[:, :len(top)].copy()
+        below = np.concatenate([np.zeros(0, np.int64), *below])
+        self.path = np.concatenate([np.zeros(0, np.int64), *above])[np.argsort(below, kind="stable")].astype(np.int32)
+        self.depth = np.bincount(below, minlength=self.classes)
+        self.path_at = np.cumsum(self.depth) - self.depth
+
     def part(self, name: str) -> np.ndarray:
         return self.table[self.first[name]:self.end[name]]
 
     def _attend(self, seen: np.ndarray, since: int = 0) -> tuple:
         """What the model knows at each place from ``since`` on, last, and how it got there."""
-        x = self.part("embed")[seen] + self.part("place")
+        x = self.part("embed").take(seen, 0) + self.part("place")
         xs = x[:, since:]
         q, k, v = xs @ self.part("q"), x @ self.part("k"), x @ self.part("v")
         a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + self.mask[since:]
@@ -142,28 +160,29 @@ class AttentionModel:
         a /= a.sum(-1, keepdims=True)
         return x, q, k, v, a, xs + a @ v
 
-    def _choices(self, h: np.ndarray, then: np.ndarray, most: int) -> Iterator[tuple]:
-        """For each step and each parent with several choices: the choices' rows in the table, the rows of
-        ``h`` (``most`` at a time) where one of them follows, which of them that is, and all their scores."""
-        order = np.argsort(then, kind="stable")
-        for name, (own, bounds, share) in self.steps.items():
-            chosen, table = own[then], self.part(name)
-            cuts = np.searchsorted(chosen[order], bounds)
-            for g in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(bounds) > 1)):
-                low, high = bounds[g], bounds[g + 1]
-                for at in range(cuts[g], cuts[g + 1], most):
-                    rows = order[at:min(at + most, cuts[g + 1])]
-                    z = h[rows] @ table[low:high].T
-                    z += share[low:high]
-                    z -= z.max(-1, keepdims=True)
-                    yield slice(self.first[name] + low, self.first[name] + high), rows, chosen[rows] - low, z
+    def _top_odds(self, h: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sides of the classes ``then`` at the top nodes, and the log odds of turning there."""
+        side = self.side.take(then, 0).astype(np.float32)
+        return side, (h @ self.part("node")[self.top].T + self.share[self.top]) * side
+
+    def _path_odds(self, h: np.ndarray, then: np.ndarray) -> tuple:
+        """The turns below the top nodes: their rows of ``h``, those rows, the nodes, their vectors,
+        the sides of the classes ``then``, and the log odds of turning there."""
+        n = self.depth.take(then)
+        rows = np.repeat(np.arange(len(then)), n)
+        nodes = self.path.take(np.arange(len(rows)) + np.repeat(self.path_at.take(then) - np.cumsum(n) + n, n))
+        known, vectors = h.take(rows, 0), self.part("node").take(nodes, 0)
+        side = np.where(then.take(rows) > nodes, np.float32(1), np.float32(-1))
+        return rows, known, nodes, vectors, side, (np.einsum("ij,ij->i", known, vectors) + self.share.take(nodes)) * side
 
     def log_probabilities(self, h: np.ndarray, then: np.ndarray) -> np.ndarray:
         """Log probability of the class ``then`` for each row of ``h``."""
-        out = np.zeros(len(h), np.float32)
-        for _, rows, which, z in self._choices(h, then, 512):  # small enough for the processor's cache
-            out[rows] += z[np.arange(len(rows)), which]
-            out[rows] -= np.log(np.exp(z, out=z).sum(-1))
+        out = np.empty(len(h))
+        for at in range(0, len(h), 2048):  # small enough for the processor's cache
+            some, classes = h[at:at + 2048], then[at:at + 2048]
+            side, odds = self._top_odds(some, classes)
+            rows, *_, below = self._path_odds(some, classes)
+            out[at:at + 2048] = -(np.abs(side) * _cost(odds)).sum(1) - np.bincount(rows, _cost(below), len(some))
         return out
 
     def _move(self, at: np.ndarray | slice, g: np.ndarray, rate: float) -> None:
@@ -173,15 +192,27 @@ class AttentionModel:
 
     def _losses(self, h: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, list]:
         """Gradients of the cross-entropy of ``then``: by ``h``, and (rows, gradient) of the table."""
-        dh, moves = np.zeros_like(h), []
-        for held, rows, which, p in self._choices(h, then, len(h)):
-            np.exp(p, out=p)
-            p /= p.sum(-1, keepdims=True)
-            p[np.arange(len(rows)), which] -= 1
-            dh[rows] += p @ self.table[held]
-            moves.append((held, p.T @ h[rows]))
+        side, odds = self._top_odds(h, then)
+        wrong = -side / (1 + np.exp(np.minimum(odds, 80)))
+        dh, moves = wrong @ self.part("node")[self.top], [(self.top + self.first["node"], wrong.T @ h)]
+        rows, known, nodes, vectors, side, odds = self._path_odds(h, then)
+        if len(rows):
+            wrong = (-side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            dh[rows[first]] += np.add.reduceat(wrong * vectors, first)
+            moves.append(self._by_row("node", nodes, wrong * known))
         return dh, moves
 
+    def _by_row(self, name: str, at: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a part that ``at`` names, and the sums of their gradients ``g``."""
+        met = np.zeros(self.end[name] - self.first[name], bool)
+        met[at] = True
+        some = np.flatnonzero(met)
+        short = (np.cumsum(met) - 1).astype(np.min_scalar_type(len(some))).take(at)  # short numbers are sorted faster
+        order = np.argsort(short, kind="stable")
+        return some + self.first[name], np.add.reduceat(
+            g.take(order, 0), np.flatnonzero(np.diff(short.take(order).astype(np.int64), prepend=-1)))
+
     def fit(self, windows: np.ndarray, rate: float = 0.1, batch: int = 96) -> "AttentionModel":
         """Learns what follows each place of rows of WINDOW + 1 classes, once in the given order."""
         for at in range(0, len(windows), batch):
@@ -198,9 +229,7 @@ class AttentionModel:
             moves += [(slice(self.first[name], self.end[name]), flat @ g.reshape(-1, WIDTH))
                       for name, g in grads.items()]
             moves.append((slice(self.first["place"], self.end["place"]), dx.sum(0)))
-            order = np.argsort(seen, axis=None, kind="stable")
-            rows, starts = np.unique(seen.ravel()[order], return_index=True)
-            moves.append((rows + self.first["embed"], np.add.reduceat(dx.reshape(-1, WIDTH)[order], starts)))
+            moves.append(self._by_row("embed", seen.ravel(), dx.reshape(-1, WIDTH)))
             for rows, g in moves:
                 self._move(rows, g, rate)
         return self
@@ -209,7 +238,12 @@ class AttentionModel:
         """The windows of a text as classes, where ``classes`` itself is the blank."""
         return text_windows(self.of_id[ids], self.classes)
 
-    def log10_likelihoods(self, texts: list[np.ndarray], batch: int = 4096) -> np.ndarray:
+    def lessons(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Windows to learn from, in random order, where every id of the texts follows once."""
+        rows = np.concatenate([self.windows(t)[::-2] for t in texts])
+        return rows[np.random.default_rng(7).permutation(len(rows))]
+
+    def log10_likelihoods(self, texts: list[np.ndarray], batch: int = 1024) -> np.ndarray:
         """log10 of the probability of each text's ids."""
         rows = [self.windows(t) for t in texts]
         flat, half = np.concatenate(rows), WINDOW // 2
@@ -252,95 +286,67 @@ def _summed(df: DataFrame, units: float, *more: Column) -> tuple[np.ndarray, np.
     return got["row"].to_numpy(), np.stack([got[f"s{i}"].to_numpy() for i in range(WIDTH)], 1) / units, got
 
 
-def _draws(key: np.ndarray) -> np.ndarray:
-    """Evenly spread 64-bit hashes of numbers."""
-    x = key.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
-    return x ^ x >> np.uint64(31)
-
+def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFrame:
+    """The company of each id ``row``: how often the most frequent ids occur in the texts around it.
 
-def windows_and_company(texts: DataFrame, known: Broadcast, counts: np.ndarray, every: int) -> DataFrame:
-    """What the model learns from, in one pass over all texts.
-
-    Rows with ``seen`` are one of ``every`` windows of ids, drawn by hash from
-    all places of all texts, with the number ``pick`` that drew them.  The others
-    hold the company of the id ``row``: how often the most frequent ids occur in
-    the texts around it, summed over all texts.  Their shares are projected to
-    WIDTH numbers, which keeps their distances nearly as they are.
+    It is summed over all texts.  The frequent ids' shares are projected to WIDTH
+    numbers, which keeps their distances nearly as they are.
     """
-    column = np.full(len(counts), OWN_FAMILY)
-    column[np.argsort(-counts, kind="stable")[:OWN_FAMILY]] = np.arange(OWN_FAMILY)
-    to = np.random.default_rng(3).normal(0, WIDTH ** -0.5, (OWN_FAMILY, WIDTH))
+    column = np.full(len(counts), COMPANIONS)
+    often = np.argsort(-counts, kind="stable")[:COMPANIONS]
+    column[often] = np.arange(len(often))
+    to = np.random.default_rng(3).normal(0, WIDTH ** -0.5, (COMPANIONS, WIDTH))
     column = texts.sparkSession.sparkContext.broadcast(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, columns = SubwordIds(*known.value), column.value
         company, read = np.zeros((WIDTH, len(columns))), 0
-        types = {"pick": pa.int64(), "seen": pa.binary(), "row": pa.int64(), "part": pa.list_(pa.int32())}
-
-        def rows(found: dict[str, pa.Array]) -> pa.RecordBatch:
-            n = len(next(iter(found.values())))
-            return pa.RecordBatch.from_pydict({c: found.get(c, pa.nulls(n, t)) for c, t in types.items()})
 
         def gathered() -> pa.RecordBatch:
             some = np.flatnonzero(company.any(0))
-            return rows(_sums(some, company.T[some], COMPANY_UNITS))
+            return pa.RecordBatch.from_pydict(_sums(some, company.T[some], COMPANY_UNITS))
 
         for b in batches:
             for at in range(0, b.num_rows, 1000):
-                c, picks, seen = b.slice(at, 1000), [], []
-                found = [ids.of(t.as_py()) for t in c.column("text")]
+                found = [ids.of(t.as_py()) for t in b.slice(at, 1000).column("text")]
                 flat, size = np.concatenate(found), np.array([*map(len, found)])
                 row = np.repeat(np.arange(len(found)), size)
-                shares = np.bincount(row * (OWN_FAMILY + 1) + columns[flat], minlength=len(found) * (OWN_FAMILY + 1))
-                profile = np.sqrt(shares.reshape(len(found), -1)[:, :OWN_FAMILY] / size[:, None]) @ to
+                shares = np.bincount(row * (COMPANIONS + 1) + columns[flat], minlength=len(found) * (COMPANIONS + 1))
+                profile = np.sqrt(shares.reshape(len(found), -1)[:, :COMPANIONS] / size[:, None]) @ to
                 for i in range(WIDTH):
                     company[i] += np.bincount(flat, profile[row, i], len(columns))
                 read += len(flat)
                 if read > COMPANY_IDS:
                     yield gathered()
                     company[:], read = 0, 0
-                for key, text in zip(c.column("key").to_numpy(), found):
-                    windows = text_windows(text, len(columns))
-                    pick = _draws(_draws(key[None]) + np.arange(len(windows), dtype=np.uint64))
-                    drawn = pick % np.uint64(every) == 0
-                    picks.append(pick[drawn])
-                    seen.append(windows[drawn])
-                yield rows({"pick": pa.array((np.concatenate(picks) // np.uint64(every)).view(np.int64)),
-                            "seen": pa.array([r.tobytes() for r in np.concatenate(seen).astype(np.int32)],
-                                             pa.binary())})
         yield gathered()
 
-    return texts.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(
-        run, "pick long, seen binary, row long, part array<int>")
+    return texts.select("text").mapInArrow(run, "row long, part array<int>")
 
 
-def train(model: AttentionModel, windows: DataFrame, n: int) -> AttentionModel:
-    """Trains in TURNS turns, each on its own part of about ``n`` windows.
+def train(model: AttentionModel, texts: DataFrame, known: Broadcast, n: int) -> AttentionModel:
+    """Trains on all texts, of about ``n`` windows, in TURNS turns that read a part of them each.
 
-    In a turn, copies of the model train on COPY_WINDOWS windows each.  A row of
+    In a turn, copies of the model train on about COPY_WINDOWS windows each.  A row of
     the table then moves by the average of the copies that changed it, so the
-    driver holds nothing but the model, however many windows there are.
+    driver holds nothing but the model, however many texts there are.
     """
     copies = -(-n // (TURNS * COPY_WINDOWS)) or 1
-    passes = min(10, LEAST_WINDOWS // max(n, 1)) or 1  # small corpora are read more than once
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     for turn in range(TURNS):
-        start = shared(windows.sparkSession, model)
+        start = shared(texts.sparkSession, model)
 
         def run(part: pa.Table) -> pa.Table:
-            part = part.sort_by([("pick", "ascending"), ("seen", "ascending")])
-            m, old = start(), start()
-            rows = np.frombuffer(b"".join(part["seen"].to_pylist()), np.int32).reshape(len(part), -1)
-            classes = np.append(m.of_id, m.classes)[rows]
-            for _ in range(passes):
-                m.fit(classes)
-            some = np.flatnonzero(m.squares != old.squares)
-            squares = np.rint((m.squares - old.squares)[some] * UNITS).astype(np.int64)
-            return pa.table({**_sums(some, (m.table - old.table)[some], UNITS), "squares": pa.array(squares)})
-
-        moved = (windows.where(F.pmod("pick", F.lit(TURNS)) == turn)
-                 .groupBy(F.pmod(F.shiftright("pick", TURNS), F.lit(copies)))
+            part = part.sort_by([("key", "ascending"), ("text", "ascending")])
+            m, ids = start(), SubwordIds(*known.value)
+            table, squares = m.table.copy(), m.squares.copy()
+            m.fit(m.lessons([ids.of(t.as_py()) for t in part["text"]]))
+            some = np.flatnonzero(m.squares != squares)
+            grown = np.rint((m.squares - squares)[some] * UNITS).astype(np.int64)
+            return pa.table({**_sums(some, (m.table - table)[some], UNITS), "squares": pa.array(grown)})
+
+        moved = (texts.where(F.pmod("key", F.lit(TURNS)) == turn)
+                 .groupBy(F.pmod(F.shiftright("key", 2), F.lit(copies)))
                  .applyInArrow(run, "row long, part array<int>, squares long"))
         at, moves, got = _summed(moved, UNITS, F.count("*").alias("n"), F.sum("squares").alias("squares"))
         n_copies = got["n"].to_numpy()
@@ -374,8 +380,7 @@ def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> t
     Trains on the texts that aren't held out; ``counts`` has (word, c) for all of them.
 
     Ids are counted over the whole corpus by encoding each distinct word once.
-    Their company comes from all texts too.  Attention weights learn from one of
-    EVERY windows, or from more where that would be fewer than LEAST_WINDOWS.
+    Their company comes from all texts too, and attention weights learn from all of them.
     """
     tokens = Ranks.read(path).tokens
     often = {bytes(r["word"]): r["c"] for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()
@@ -389,7 +394,7 @@ def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> t
         for b in batches:
             c = b.column("c").to_numpy()
             held = [ids[w] for w in b.column("word").to_pylist()]
-            np.add.at(total, np.fromiter(chain.from_iterable(held), np.int64), np.repeat(c, [*map(len, held)]))
+            np.add.at(total, np.frombuffer(b"".join(held), np.int32), np.repeat(c, [len(x) // 4 for x in held]))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": pa.array(some), "c": pa.array(total[some])})
 
@@ -400,14 +405,11 @@ def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> t
     total[end] = max(ends, 1)
     # Kinds: whole words and the end mark, beginnings of words, continuations.
     kind = np.array([1 if t[:1] == b" " else 2 for t in tokens] + [0] * (n_ids - len(tokens)))
-    n = int(total.sum()) // (WINDOW // 2) + ends
-    every = min(EVERY, n // LEAST_WINDOWS + 1)
-    read = stored(windows_and_company(docs.where("NOT held_out"), known, total, every), "windows")
-    company = np.zeros((n_ids, WIDTH))
-    some, sums, _ = _summed(read.where("row IS NOT NULL"), COMPANY_UNITS)
+    texts, company = docs.where("NOT held_out"), np.zeros((n_ids, WIDTH))
+    some, sums, _ = _summed(id_company(texts, known, total), COMPANY_UNITS)
     company[some] = sums
     model = AttentionModel(total, topics(company, total), kind)
-    return train(model, read.where("seen IS NOT NULL").select("pick", "seen"), n // every), tokens, often
+    return train(model, texts, known, int(total.sum()) // WINDOW + ends), tokens, often
 
 
 def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
@@ -450,10 +452,10 @@ def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
                                            "base double, rare array<binary>")
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
     known = F.coalesce("c", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
+    rare = (scored.select("row", F.explode("rare").alias("word"))
             .join(counts, "word", "left").groupBy("row")
-            .agg(F.sum(F.when(known > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                 F.sum(F.col("n") * F.log10((known + 1) / F.lit(cells))).alias("rare_base")))
+            .agg(F.sum((known > 0).cast("long")).alias("rare_known"),
+                 F.sum(F.log10((known + 1) / F.lit(cells))).alias("rare_base")))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", (F.col("words") + 1).alias("n_tokens"),
         (F.col("often") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -316,21 +317,24 @@ def test_order_of_rare_ids_counts():
 
 
 def test_training_windows_come_from_anywhere_in_long_texts(spark):
-    texts = ["early " * 3000 + "late " * 3000] * 8
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokens, frequent = bpe.Ranks.read(bpe.rank_file()).tokens, [b"early", b"late"]
-    known, counts = spark.sparkContext.broadcast((tokens, frequent)), np.ones(len(tokens) + 3)
-    counts[-2:] = 9
-    every = 8 * len(attention_lm.text_windows(attention_lm.SubwordIds(tokens, frequent).of(texts[0]), -1))
-
-    def windows(one_of: int) -> list[np.ndarray]:
-        read = attention_lm.windows_and_company(df, known, counts, one_of).where("seen IS NOT NULL")
-        return [np.frombuffer(x["seen"], np.int32) for x in read.collect()]
-
-    assert len(windows(1)) == every
-    drawn = windows(4)
-    for word in (len(tokens) + 1, len(tokens) + 2):
-        assert every / 12 < sum(word in x for x in drawn) < every / 6
+    ids, n = attention_lm.SubwordIds(tokens, frequent), len(tokens) + 3
+    model = attention_lm.AttentionModel(np.ones(n), np.zeros(n, int), np.zeros(n, int))
+    lessons = model.lessons([ids.of("early " * 3000 + "late " * 3000)] * 8)
+    follows = np.bincount(lessons[:, 1:].ravel(), minlength=n + 1)[model.of_id]
+    assert follows[-3:].tolist() == [8, 8 * 3000, 8 * 3000] and not follows[:-3].any()
+
+
+@pytest.mark.parametrize("n", [8, 400])
+def test_language_model_learns_from_every_id_once(spark, tmp_path, monkeypatch, n):
+    def fit(self, windows):
+        (tmp_path / uuid.uuid4().hex).write_text(str((windows[:, 1:] < self.classes).sum()))
+
+    monkeypatch.setattr(attention_lm.AttentionModel, "fit", fit)
+    texts = spark.createDataFrame([(i, "the of " * (i % 50)) for i in range(n)], "doc_id long, text string")
+    attention_lm.score_texts(texts, F.lit(False), bpe.rank_file())
+    expected = sum(2 * (i % 50) + 1 for i in range(n))  # words and the end mark
+    assert sum(int(x.read_text()) for x in tmp_path.iterdir()) == expected
 
 
 def test_empty_tables(spark, empty):
