@@ -13,32 +13,45 @@ large the corpus is.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .bpe import SPLIT_PATTERN, Ranks
-from .shared import shared
+from .bpe import SPLIT_PATTERN, Ranks, _gather
+from .shared import lent
 from .stored import stored
 
 WINDOW, WIDTH = 32, 16
 TOPICS, COMPANIONS = 8, 104  # groups of ids by company, and frequent ids whose company tells them apart
 TOP_LEVELS = 5  # of the tree of classes
 FREQUENT = 50_000  # words with an id of their own
+COUNTED = 250_000  # words whose counts every task has
 TURNS, COPY_WINDOWS = 4, 100_000  # turns of training, and windows that a copy of the model learns from in each
 UNITS, COMPANY_UNITS = 2.0**20, 2.0**6  # whole parts of 1 in which tasks send moves and company
 COMPANY_IDS = 2**24  # ids after which a task sends the company it has gathered
 
 
-def text_words(text: str | None) -> list[bytes]:
-    """Words between ASCII blanks, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words between ASCII blanks, with A-Z in lower case.
+
+    Returns how many words each text has, all texts' words one after the other as
+    positions in an array of distinct words, and that array.
+    """
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    lists = pc.ascii_split_whitespace(plain)
+    words = lists.flatten().dictionary_encode()
+    size, at = pc.list_value_length(lists).to_numpy(), words.indices.to_numpy()
+    blank = pc.binary_length(plain).to_numpy() == 0  # splits into one empty word
+    if blank.any():
+        size = np.where(blank, 0, size)
+        at = at[at != pc.index(words.dictionary, "").as_py()]
+    return size, at, words.dictionary.cast(pa.binary())
 
 
 class SubwordIds(dict):
@@ -63,11 +76,17 @@ class SubwordIds(dict):
         ids = self[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")), np.int32).tobytes()
         return ids
 
-    def of(self, text: str | None) -> np.ndarray:
-        return self.of_words(text_words(text))
+    def of(self, texts: pa.Array) -> list[np.ndarray]:
+        return self.of_words(*text_words(texts))
 
-    def of_words(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join([*map(self.__getitem__, words), np.int32(self.end).tobytes()]), np.int32)
+    def of_words(self, size: np.ndarray, at: np.ndarray, words: pa.Array) -> list[np.ndarray]:
+        """Ids of texts that ``text_words`` has split, each with the end mark; every distinct word is looked up once."""
+        held = [*map(self.__getitem__, words.to_pylist()), np.int32(self.end).tobytes()]
+        length = np.array([*map(len, held)]) // 4
+        ends = np.cumsum(size)
+        at = np.insert(at, ends, len(words))
+        flat = _gather(np.frombuffer(b"".join(held), np.int32), (np.cumsum(length) - length)[at], length[at])
+        return np.split(flat, np.cumsum(length[at])[ends + np.arange(len(ends))][:-1]) if len(size) else []
 
 
 def text_windows(ids: np.ndarray, blank: int) -> np.ndarray:
@@ -308,7 +327,7 @@ def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFr
 
         for b in batches:
             for at in range(0, b.num_rows, 1000):
-                found = [ids.of(t.as_py()) for t in b.slice(at, 1000).column("text")]
+                found = ids.of(b.slice(at, 1000).column("text"))
                 flat, size = np.concatenate(found), np.array([*map(len, found)])
                 row = np.repeat(np.arange(len(found)), size)
                 shares = np.bincount(row * (COMPANIONS + 1) + columns[flat], minlength=len(found) * (COMPANIONS + 1))
@@ -334,21 +353,20 @@ def train(model: AttentionModel, texts: DataFrame, known: Broadcast, n: int) ->
     copies = -(-n // (TURNS * COPY_WINDOWS)) or 1
     texts = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     for turn in range(TURNS):
-        start = shared(texts.sparkSession, model)
-
-        def run(part: pa.Table) -> pa.Table:
-            part = part.sort_by([("key", "ascending"), ("text", "ascending")])
-            m, ids = start(), SubwordIds(*known.value)
-            table, squares = m.table.copy(), m.squares.copy()
-            m.fit(m.lessons([ids.of(t.as_py()) for t in part["text"]]))
-            some = np.flatnonzero(m.squares != squares)
-            grown = np.rint((m.squares - squares)[some] * UNITS).astype(np.int64)
-            return pa.table({**_sums(some, (m.table - table)[some], UNITS), "squares": pa.array(grown)})
-
-        moved = (texts.where(F.pmod("key", F.lit(TURNS)) == turn)
-                 .groupBy(F.pmod(F.shiftright("key", 2), F.lit(copies)))
-                 .applyInArrow(run, "row long, part array<int>, squares long"))
-        at, moves, got = _summed(moved, UNITS, F.count("*").alias("n"), F.sum("squares").alias("squares"))
+        with lent(texts.sparkSession, model) as start:
+            def run(part: pa.Table) -> pa.Table:
+                part = part.sort_by([("key", "ascending"), ("text", "ascending")])
+                m, ids = start(), SubwordIds(*known.value)
+                table, squares = m.table.copy(), m.squares.copy()
+                m.fit(m.lessons([x for c in part["text"].chunks for x in ids.of(c)]))
+                some = np.flatnonzero(m.squares != squares)
+                grown = np.rint((m.squares - squares)[some] * UNITS).astype(np.int64)
+                return pa.table({**_sums(some, (m.table - table)[some], UNITS), "squares": pa.array(grown)})
+
+            moved = (texts.where(F.pmod("key", F.lit(TURNS)) == turn)
+                     .groupBy(F.pmod(F.shiftright("key", 2), F.lit(copies)))
+                     .applyInArrow(run, "row long, part array<int>, squares long"))
+            at, moves, got = _summed(moved, UNITS, F.count("*").alias("n"), F.sum("squares").alias("squares"))
         n_copies = got["n"].to_numpy()
         model.table[at] += (moves / n_copies[:, None]).astype(np.float32)
         model.squares[at] += (got["squares"].to_numpy() / UNITS / n_copies).astype(np.float32)
@@ -362,10 +380,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_pydict({"word": pa.array(list(total), pa.binary()),
                                                "n": pa.array(list(total.values()), pa.int64())})
 
-        total: Counter[bytes] = Counter()
+        total: dict[bytes, int] = {}
         for b in batches:
-            for text in b.column("text"):
-                total.update(text_words(text.as_py()))
+            for at in range(0, b.num_rows, 1000):
+                _, found, words = text_words(b.slice(at, 1000).column("text"))
+                for w, n in zip(words.to_pylist(), np.bincount(found, minlength=len(words)).tolist()):
+                    if n:
+                        total[w] = total.get(w, 0) + n
                 if len(total) > 500_000:
                     yield rows()
                     total.clear()
@@ -374,8 +395,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> tuple[AttentionModel, list, dict]:
-    """The model, the tokens and the counts of the frequent words.
+def most_frequent(counts: DataFrame, n: int) -> tuple[list[bytes], list[int]]:
+    """The ``n`` words that count most, and what they count."""
+    got = counts.orderBy(F.desc("c"), "word").limit(n).toArrow()
+    return got["word"].to_pylist(), got["c"].to_pylist()
+
+
+def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> tuple[AttentionModel, list, list]:
+    """The model, the tokens and the frequent words.
 
     Trains on the texts that aren't held out; ``counts`` has (word, c) for all of them.
 
@@ -383,9 +410,7 @@ def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> t
     Their company comes from all texts too, and attention weights learn from all of them.
     """
     tokens = Ranks.read(path).tokens
-    often = {bytes(r["word"]): r["c"] for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()
-             if r["c"] >= 5}
-    frequent = list(often)
+    frequent = [w for w, c in zip(*most_frequent(counts, FREQUENT)) if c >= 5]
     n_ids = len(tokens) + 1 + len(frequent)
     known = docs.sparkSession.sparkContext.broadcast((tokens, frequent))
 
@@ -409,7 +434,7 @@ def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> t
     some, sums, _ = _summed(id_company(texts, known, total), COMPANY_UNITS)
     company[some] = sums
     model = AttentionModel(total, topics(company, total), kind)
-    return train(model, texts, known, int(total.sum()) // WINDOW + ends), tokens, often
+    return train(model, texts, known, int(total.sum()) // WINDOW + ends), tokens, frequent
 
 
 def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
@@ -429,28 +454,32 @@ def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
     ends = docs.where("NOT held_out").count()
     total, distinct = size["n"] + ends, size["v"] + (ends > 0)
     cells = float(total + distinct + 1)
-    fitted = shared(docs.sparkSession, fit_attention(docs, counts, path, ends))
+    often = most_frequent(counts, COUNTED)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, tokens, often = fitted()
-        ids = SubwordIds(tokens, list(often))
-        shares = {w: math.log10((c + 1) / cells) for w, c in often.items()}
+        model, tokens, frequent, often = fitted()
+        ids = SubwordIds(tokens, frequent)
+        shares = dict(zip(often[0], np.log10((np.array(often[1]) + 1) / cells).tolist()))
         for b in batches:
             for at in range(0, b.num_rows, 200):
                 c = b.slice(at, 200)
-                texts = [text_words(t.as_py()) for t in c.column("text")]
-                found = [[shares[w] for w in t if w in shares] for t in texts]
+                size, found, words = text_words(c.column("text"))
+                share = np.array([shares.get(w, 1.0) for w in words.to_pylist()] + [1.0])[found]
+                row, rare = np.repeat(np.arange(len(size)), size), share > 0
+                n_rare = np.bincount(row[rare], minlength=len(size))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": c.column("doc_id"), "held_out": c.column("held_out"),
-                    "score": model.log10_likelihoods([ids.of_words(t) for t in texts]),
-                    "words": pa.array([*map(len, texts)], pa.int64()), "often": pa.array([*map(len, found)], pa.int64()),
-                    "base": pa.array([*map(math.fsum, found)], pa.float64()),
-                    "rare": pa.array([[w for w in t if w not in shares] for t in texts], pa.list_(pa.binary()))})
+                    "score": model.log10_likelihoods(ids.of_words(size, found, words)),
+                    "words": pa.array(size, pa.int64()), "often": pa.array(size - n_rare, pa.int64()),
+                    "base": pa.array(np.bincount(row, np.where(rare, 0, share), len(size)), pa.float64()),
+                    "rare": pa.ListArray.from_arrays(np.cumsum([0, *n_rare]).astype(np.int32),
+                                                     words.take(pa.array(found[rare])))})
 
     # Frequent words are looked up in the tasks, so only the others take part in a join.
-    scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, score double, words long, often long, "
-                                           "base double, rare array<binary>")
-                    .withColumn("row", F.monotonically_increasing_id()), "scored")
+    with lent(docs.sparkSession, (*fit_attention(docs, counts, path, ends), often)) as fitted:
+        scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, score double, words long, often long, "
+                                               "base double, rare array<binary>")
+                        .withColumn("row", F.monotonically_increasing_id()), "scored")
     known = F.coalesce("c", F.lit(0))
     rare = (scored.select("row", F.explode("rare").alias("word"))
             .join(counts, "word", "left").groupBy("row")

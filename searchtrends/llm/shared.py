@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -18,3 +19,17 @@ def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """
     data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(data.value)
+
+
+@contextmanager
+def lent(spark: SparkSession, value: Any) -> Iterator[Callable[[], Any]]:
+    """Shares ``value`` like ``shared`` until the block ends.
+
+    The driver and every executor keep a copy on disk, which would otherwise stay
+    until the driver happens to collect its garbage.
+    """
+    data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    try:
+        yield lambda: pickle.loads(data.value)
+    finally:
+        data.destroy()

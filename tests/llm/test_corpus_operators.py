@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 import uuid
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -296,6 +298,17 @@ def test_language_model_scores_rows_without_or_with_repeated_id(spark):
     assert sorted(map(tuple, got), key=repr) == [(1, False, 3, 3), (1, False, 4, 4), (2, True, 1, 1), (None, True, 2, 2)]
 
 
+def test_language_model_leaves_no_copies_of_itself_on_disk(spark):
+    def held() -> int:
+        return sum(f.stat().st_size for f in Path(spark.sparkContext._temp_dir).rglob("*") if f.is_file())
+
+    before = held()
+    scored = attention_lm.score_texts(spark.createDataFrame([(1, "a b"), (2, "b")], "doc_id long, text string"),
+                                      F.lit(False), bpe.rank_file())
+    assert held() - before < 5e6  # one copy takes over 10 MB
+    assert scored.count() == 2
+
+
 def test_windows_score_every_id_once():
     model = attention_lm.AttentionModel(np.ones(300), np.zeros(300, int), np.zeros(300, int))
     for n in (1, 15, 16, 17, 100):
@@ -320,7 +333,7 @@ def test_training_windows_come_from_anywhere_in_long_texts(spark):
     tokens, frequent = bpe.Ranks.read(bpe.rank_file()).tokens, [b"early", b"late"]
     ids, n = attention_lm.SubwordIds(tokens, frequent), len(tokens) + 3
     model = attention_lm.AttentionModel(np.ones(n), np.zeros(n, int), np.zeros(n, int))
-    lessons = model.lessons([ids.of("early " * 3000 + "late " * 3000)] * 8)
+    lessons = model.lessons(ids.of(pa.array(["early " * 3000 + "late " * 3000])) * 8)
     follows = np.bincount(lessons[:, 1:].ravel(), minlength=n + 1)[model.of_id]
     assert follows[-3:].tolist() == [8, 8 * 3000, 8 * 3000] and not follows[:-3].any()
 
