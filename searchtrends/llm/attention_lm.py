@@ -13,13 +13,12 @@ large the corpus is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +36,21 @@ UNITS, COMPANY_UNITS = 2.0**20, 2.0**6  # whole parts of 1 in which tasks send m
 COMPANY_IDS = 2**24  # ids after which a task sends the company it has gathered
 
 
+def _listed(words: pa.Array) -> list[bytes]:
+    """The words as a list; by way of numpy this is several times faster than ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def _held_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of stored texts one after the other, and how many each text has."""
+    return np.frombuffer(b"".join(_listed(column)), np.int32), pc.binary_length(column).to_numpy() // 4
+
+
+def _split(flat: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Runs of ``flat`` that have ``size``."""
+    return np.split(flat, np.cumsum(size)[:-1]) if len(size) else []
+
+
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words between ASCII blanks, with A-Z in lower case.
 
@@ -68,20 +82,35 @@ class SubwordIds(dict):
         super().__init__(self.known)
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks={
             t: i for i, t in enumerate(tokens)}).encode_ordinary
+        self.begins = np.array([t[:1] == b" " for t in tokens])
 
     def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")), np.int32).tobytes()
+        return ids
+
+    def meet(self, words: list[bytes]) -> None:
+        """Encodes the words that are new, all in one text, which is faster than one by one.
+
+        Each begins with a blank, and subwords don't reach across it.  Words that hold
+        other blanks, which could merge with it, are left for when they are asked for.
+        """
         if len(self) > 300_000:
             self.clear()
             self.update(self.known)
-        ids = self[word] = np.array(self.encode(" " + word.decode("utf-8", "replace")), np.int32).tobytes()
-        return ids
+        new = {w: t for w in words if w not in self and (t := w.decode("utf-8", "replace")).split() == [t]}
+        if new:
+            ids = np.array(self.encode(" " + " ".join(new.values())), np.int32)
+            at, ids = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), None], ids.tobytes()
+            self.update(zip(new, [ids[a:b] for a, b in zip(at, at[1:])]))
 
     def of(self, texts: pa.Array) -> list[np.ndarray]:
         return self.of_words(*text_words(texts))
 
     def of_words(self, size: np.ndarray, at: np.ndarray, words: pa.Array) -> list[np.ndarray]:
         """Ids of texts that ``text_words`` has split, each with the end mark; every distinct word is looked up once."""
-        held = [*map(self.__getitem__, words.to_pylist()), np.int32(self.end).tobytes()]
+        words = _listed(words)
+        self.meet(words)
+        held = [*map(self.__getitem__, words), np.int32(self.end).tobytes()]
         length = np.array([*map(len, held)]) // 4
         ends = np.cumsum(size)
         at = np.insert(at, ends, len(words))
@@ -102,6 +131,11 @@ def text_windows(ids: np.ndarray, blank: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)[::half]
 
 
+def _run_sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows that begin at ``first``; two numbers are added at a time, as one complex number."""
+    return np.add.reduceat(rows.view(np.complex64), first).view(np.float32)
+
+
 def _cost(odds: np.ndarray) -> np.ndarray:
     """Minus the log probability of what has these log odds."""
     return np.log1p(np.exp(-np.abs(odds))) - np.minimum(odds, 0)
@@ -131,7 +165,7 @@ class AttentionModel:
         self.end = {name: self.first[name] + n for name, (n, _) in parts.items()}
         self.table = np.concatenate([r.normal(0, x, (n, WIDTH)) for n, x in parts.values()]).astype(np.float32)
         self.squares = np.zeros(len(self.table), np.float32)  # of each row's gradients, summed up
-        self.mask = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+        self.mask = np.tri(WINDOW, dtype=np.float32)
 
     def _plant(self, until: np.ndarray) -> None:
         """Grows the tree; ``until`` has what the classes before each one count, and the total.
@@ -139,17 +173,18 @@ class AttentionModel:
         Node i parts classes up to i from those behind; ``share`` has the log odds of a turn to
         the right.  The ``top`` nodes are above so many classes that all their odds are computed for
         each: ``side`` is 1 where a class lies to the right, -1 to the left, 0 elsewhere.
+        It has a row for each ``block`` of classes that the top nodes don't part.
         ``path`` has the other nodes above each class, one class after the other.
         """
         low, high = np.array([0]), np.array([self.classes])
         self.share, top, above, below = np.zeros(self.classes - 1, np.float32), [], [], []
-        self.side = np.zeros((self.classes, 2 ** TOP_LEVELS - 1), np.int8)
+        side = np.zeros((self.classes, 2 ** TOP_LEVELS - 1), np.int8)
         for level in range(self.classes):
             cut = np.clip(np.searchsorted(until, (until[low] + until[high]) / 2), low + 1, high - 1)
             self.share[cut - 1] = np.log((until[high] - until[cut]) / (until[cut] - until[low]))
             if level < TOP_LEVELS:
                 for i, (a, b, c) in enumerate(zip(low, cut, high), len(top)):
-                    self.side[a:b, i], self.side[b:c, i] = -1, 1
+                    side[a:b, i], side[b:c, i] = -1, 1
                 top += (cut - 1).tolist()
             else:
                 size = high - low
@@ -160,7 +195,8 @@ class AttentionModel:
             low, high = low[some], high[some]
             if not len(low):
                 break
-        self.top, self.side = np.array(top), self.side[:, :len(top)].copy()
+        self.top, new = np.array(top), np.append(True, (side[1:] != side[:-1]).any(1))
+        self.block, self.side = np.cumsum(new) - 1, side[new, :len(top)].astype(np.float32)
         below = np.concatenate([np.zeros(0, np.int64), *below])
         self.path = np.concatenate([np.zeros(0, np.int64), *above])[np.argsort(below, kind="stable")].astype(np.int32)
         self.depth = np.bincount(below, minlength=self.classes)
@@ -173,15 +209,17 @@ class AttentionModel:
         """What the model knows at each place from ``since`` on, last, and how it got there."""
         x = self.part("embed").take(seen, 0) + self.part("place")
         xs = x[:, since:]
-        q, k, v = xs @ self.part("q"), x @ self.part("k"), x @ self.part("v")
-        a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + self.mask[since:]
-        np.exp(a - a.max(-1, keepdims=True), out=a)
+        q, k, v = ((y.reshape(-1, WIDTH) @ self.part(name)).reshape(y.shape)
+                   for y, name in ((xs, "q"), (x, "k"), (x, "v")))
+        a = (q * np.float32(WIDTH ** -0.5)) @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, -80, 80, out=a), out=a)
+        a *= self.mask[since:]
         a /= a.sum(-1, keepdims=True)
         return x, q, k, v, a, xs + a @ v
 
     def _top_odds(self, h: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sides of the classes ``then`` at the top nodes, and the log odds of turning there."""
-        side = self.side.take(then, 0).astype(np.float32)
+        side = self.side.take(self.block.take(then), 0)
         return side, (h @ self.part("node")[self.top].T + self.share[self.top]) * side
 
     def _path_odds(self, h: np.ndarray, then: np.ndarray) -> tuple:
@@ -206,8 +244,8 @@ class AttentionModel:
 
     def _move(self, at: np.ndarray | slice, g: np.ndarray, rate: float) -> None:
         """Adagrad with one step size for each row of the table."""
-        self.squares[at] += (g * g).mean(-1)
-        self.table[at] -= rate * g / np.sqrt(self.squares[at] + 1e-8)[:, None]
+        self.squares[at] += np.einsum("ij,ij->i", g, g) / WIDTH
+        self.table[at] -= g * (rate / np.sqrt(self.squares[at] + np.float32(1e-8)))[:, None]
 
     def _losses(self, h: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, list]:
         """Gradients of the cross-entropy of ``then``: by ``h``, and (rows, gradient) of the table."""
@@ -218,19 +256,16 @@ class AttentionModel:
         if len(rows):
             wrong = (-side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
             first = np.flatnonzero(np.diff(rows, prepend=-1))
-            dh[rows[first]] += np.add.reduceat(wrong * vectors, first)
+            dh[rows[first]] += _run_sums(wrong * vectors, first)
             moves.append(self._by_row("node", nodes, wrong * known))
         return dh, moves
 
     def _by_row(self, name: str, at: np.ndarray, g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of a part that ``at`` names, and the sums of their gradients ``g``."""
-        met = np.zeros(self.end[name] - self.first[name], bool)
-        met[at] = True
-        some = np.flatnonzero(met)
-        short = (np.cumsum(met) - 1).astype(np.min_scalar_type(len(some))).take(at)  # short numbers are sorted faster
-        order = np.argsort(short, kind="stable")
-        return some + self.first[name], np.add.reduceat(
-            g.take(order, 0), np.flatnonzero(np.diff(short.take(order).astype(np.int64), prepend=-1)))
+        order = np.argsort(at)
+        at = at.take(order)
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        return at[first] + self.first[name], _run_sums(g.take(order, 0), first)
 
     def fit(self, windows: np.ndarray, rate: float = 0.1, batch: int = 96) -> "AttentionModel":
         """Learns what follows each place of rows of WINDOW + 1 classes, once in the given order."""
@@ -262,7 +297,7 @@ class AttentionModel:
         rows = np.concatenate([self.windows(t)[::-2] for t in texts])
         return rows[np.random.default_rng(7).permutation(len(rows))]
 
-    def log10_likelihoods(self, texts: list[np.ndarray], batch: int = 1024) -> np.ndarray:
+    def log10_likelihoods(self, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:
         """log10 of the probability of each text's ids."""
         rows = [self.windows(t) for t in texts]
         flat, half = np.concatenate(rows), WINDOW // 2
@@ -305,7 +340,7 @@ def _summed(df: DataFrame, units: float, *more: Column) -> tuple[np.ndarray, np.
     return got["row"].to_numpy(), np.stack([got[f"s{i}"].to_numpy() for i in range(WIDTH)], 1) / units, got
 
 
-def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFrame:
+def id_company(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """The company of each id ``row``: how often the most frequent ids occur in the texts around it.
 
     It is summed over all texts.  The frequent ids' shares are projected to WIDTH
@@ -318,7 +353,7 @@ def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFr
     column = texts.sparkSession.sparkContext.broadcast(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, columns = SubwordIds(*known.value), column.value
+        columns = column.value
         company, read = np.zeros((WIDTH, len(columns))), 0
 
         def gathered() -> pa.RecordBatch:
@@ -327,11 +362,10 @@ def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFr
 
         for b in batches:
             for at in range(0, b.num_rows, 1000):
-                found = ids.of(b.slice(at, 1000).column("text"))
-                flat, size = np.concatenate(found), np.array([*map(len, found)])
-                row = np.repeat(np.arange(len(found)), size)
-                shares = np.bincount(row * (COMPANIONS + 1) + columns[flat], minlength=len(found) * (COMPANIONS + 1))
-                profile = np.sqrt(shares.reshape(len(found), -1)[:, :COMPANIONS] / size[:, None]) @ to
+                flat, size = _held_ids(b.slice(at, 1000).column("ids"))
+                row = np.repeat(np.arange(len(size)), size)
+                shares = np.bincount(row * (COMPANIONS + 1) + columns[flat], minlength=len(size) * (COMPANIONS + 1))
+                profile = np.sqrt(shares.reshape(len(size), -1)[:, :COMPANIONS] / size[:, None]) @ to
                 for i in range(WIDTH):
                     company[i] += np.bincount(flat, profile[row, i], len(columns))
                 read += len(flat)
@@ -340,10 +374,10 @@ def id_company(texts: DataFrame, known: Broadcast, counts: np.ndarray) -> DataFr
                     company[:], read = 0, 0
         yield gathered()
 
-    return texts.select("text").mapInArrow(run, "row long, part array<int>")
+    return texts.select("ids").mapInArrow(run, "row long, part array<int>")
 
 
-def train(model: AttentionModel, texts: DataFrame, known: Broadcast, n: int) -> AttentionModel:
+def train(model: AttentionModel, texts: DataFrame, n: int) -> AttentionModel:
     """Trains on all texts, of about ``n`` windows, in TURNS turns that read a part of them each.
 
     In a turn, copies of the model train on about COPY_WINDOWS windows each.  A row of
@@ -351,14 +385,13 @@ def train(model: AttentionModel, texts: DataFrame, known: Broadcast, n: int) ->
     driver holds nothing but the model, however many texts there are.
     """
     copies = -(-n // (TURNS * COPY_WINDOWS)) or 1
-    texts = texts.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    texts = texts.select("key", "ids")
     for turn in range(TURNS):
         with lent(texts.sparkSession, model) as start:
             def run(part: pa.Table) -> pa.Table:
-                part = part.sort_by([("key", "ascending"), ("text", "ascending")])
-                m, ids = start(), SubwordIds(*known.value)
+                part, m = part.sort_by([("key", "ascending"), ("ids", "ascending")]), start()
                 table, squares = m.table.copy(), m.squares.copy()
-                m.fit(m.lessons([x for c in part["text"].chunks for x in ids.of(c)]))
+                m.fit(m.lessons([x for c in part["ids"].chunks for x in _split(*_held_ids(c))]))
                 some = np.flatnonzero(m.squares != squares)
                 grown = np.rint((m.squares - squares)[some] * UNITS).astype(np.int64)
                 return pa.table({**_sums(some, (m.table - table)[some], UNITS), "squares": pa.array(grown)})
@@ -384,7 +417,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 _, found, words = text_words(b.slice(at, 1000).column("text"))
-                for w, n in zip(words.to_pylist(), np.bincount(found, minlength=len(words)).tolist()):
+                for w, n in zip(_listed(words), np.bincount(found, minlength=len(words)).tolist()):
                     if n:
                         total[w] = total.get(w, 0) + n
                 if len(total) > 500_000:
@@ -401,40 +434,66 @@ def most_frequent(counts: DataFrame, n: int) -> tuple[list[bytes], list[int]]:
     return got["word"].to_pylist(), got["c"].to_pylist()
 
 
-def fit_attention(docs: DataFrame, counts: DataFrame, path: str, ends: int) -> tuple[AttentionModel, list, list]:
-    """The model, the tokens and the frequent words.
+def encode_texts(docs: DataFrame, known: Callable[[], tuple], cells: float) -> DataFrame:
+    """Splits and encodes every text once, for all that follows.
 
-    Trains on the texts that aren't held out; ``counts`` has (word, c) for all of them.
-
-    Ids are counted over the whole corpus by encoding each distinct word once.
-    Their company comes from all texts too, and attention weights learn from all of them.
+    ``known`` gives the tokens, the words with an id of their own, and words with their counts.
+    Returns ``doc_id``, ``held_out``, a ``key`` that mixes the texts, the ``ids`` (bytes of 32-bit
+    numbers), the number of ``words``, how many of them have a known count (``often``), the log10
+    probability of those (``base``), and the other words (``rare``).
     """
-    tokens = Ranks.read(path).tokens
-    frequent = [w for w, c in zip(*most_frequent(counts, FREQUENT)) if c >= 5]
-    n_ids = len(tokens) + 1 + len(frequent)
-    known = docs.sparkSession.sparkContext.broadcast((tokens, frequent))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, frequent, (often, c) = known()
+        ids, shares = SubwordIds(tokens, frequent), dict(zip(often, np.log10((np.array(c) + 1) / cells).tolist()))
+        for b in batches:
+            for at in range(0, b.num_rows, 1000):
+                part = b.slice(at, 1000)
+                size, found, words = text_words(part.column("text"))
+                share = np.array([shares.get(w, 1.0) for w in _listed(words)] + [1.0])[found]
+                row, rare = np.repeat(np.arange(len(size)), size), share > 0
+                n_rare = np.bincount(row[rare], minlength=len(size))
+                yield pa.RecordBatch.from_pydict({
+                    **{name: part.column(name) for name in ("doc_id", "held_out", "key")},
+                    "ids": pa.array([x.tobytes() for x in ids.of_words(size, found, words)], pa.binary()),
+                    "words": pa.array(size, pa.int64()), "often": pa.array(size - n_rare, pa.int64()),
+                    "base": pa.array(np.bincount(row, np.where(rare, 0, share), len(size)), pa.float64()),
+                    "rare": pa.ListArray.from_arrays(np.cumsum([0, *n_rare]).astype(np.int32),
+                                                     words.take(pa.array(found[rare])))})
+
+    return docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(
+        run, "doc_id long, held_out boolean, key long, ids binary, words long, often long, base double, "
+             "rare array<binary>")
 
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, total = SubwordIds(*known.value), np.zeros(n_ids, np.int64)
+def count_ids(counts: DataFrame, known: Callable[[], tuple], n_ids: int) -> np.ndarray:
+    """What each id counts, where ``counts`` has (word, c); every distinct word is encoded once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, total = SubwordIds(*known()[:2]), np.zeros(n_ids, np.int64)
         for b in batches:
-            c = b.column("c").to_numpy()
-            held = [ids[w] for w in b.column("word").to_pylist()]
+            c, words = b.column("c").to_numpy(), _listed(b.column("word"))
+            ids.meet(words)
+            held = [ids[w] for w in words]
             np.add.at(total, np.frombuffer(b"".join(held), np.int32), np.repeat(c, [len(x) // 4 for x in held]))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": pa.array(some), "c": pa.array(total[some])})
 
     total = np.zeros(n_ids)
-    for r in counts.mapInArrow(count_ids, "id long, c long").groupBy("id").agg(F.sum("c").alias("c")).collect():
+    for r in counts.mapInArrow(run, "id long, c long").groupBy("id").agg(F.sum("c").alias("c")).collect():
         total[r["id"]] = r["c"]
-    end = len(tokens)
-    total[end] = max(ends, 1)
+    return total
+
+
+def fit_attention(texts: DataFrame, total: np.ndarray, tokens: list[bytes], ends: int) -> AttentionModel:
+    """Trains the model on the ``ids`` of all texts, whose number is ``ends``.
+
+    ``total`` has what each id counts in them.  The company of ids comes from all texts,
+    and attention weights learn from all of them too.
+    """
     # Kinds: whole words and the end mark, beginnings of words, continuations.
-    kind = np.array([1 if t[:1] == b" " else 2 for t in tokens] + [0] * (n_ids - len(tokens)))
-    texts, company = docs.where("NOT held_out"), np.zeros((n_ids, WIDTH))
-    some, sums, _ = _summed(id_company(texts, known, total), COMPANY_UNITS)
+    kind = np.array([1 if t[:1] == b" " else 2 for t in tokens] + [0] * (len(total) - len(tokens)))
+    company = np.zeros((len(total), WIDTH))
+    some, sums, _ = _summed(id_company(texts, total), COMPANY_UNITS)
     company[some] = sums
-    model = AttentionModel(total, topics(company, total), kind)
-    return train(model, texts, known, int(total.sum()) // WINDOW + ends), tokens, frequent
+    return train(AttentionModel(total, topics(company, total), kind), texts, int(total.sum()) // WINDOW + ends)
 
 
 def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
@@ -454,32 +513,27 @@ def score_texts(docs: DataFrame, held_out: Column, path: str) -> DataFrame:
     ends = docs.where("NOT held_out").count()
     total, distinct = size["n"] + ends, size["v"] + (ends > 0)
     cells = float(total + distinct + 1)
-    often = most_frequent(counts, COUNTED)
+    often, tokens = most_frequent(counts, COUNTED), Ranks.read(path).tokens
+    frequent = [w for w, c in zip(*(x[:FREQUENT] for x in often)) if c >= 5]
+    # Frequent words are looked up in the tasks, so only the others take part in a join.
+    with lent(docs.sparkSession, (tokens, frequent, often)) as known:
+        n_of_id = count_ids(counts, known, len(tokens) + 1 + len(frequent))
+        texts = stored(encode_texts(docs, known, cells), "encoded")
+    n_of_id[len(tokens)] = max(ends, 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, tokens, frequent, often = fitted()
-        ids = SubwordIds(tokens, frequent)
-        shares = dict(zip(often[0], np.log10((np.array(often[1]) + 1) / cells).tolist()))
+        model = fitted()
         for b in batches:
             for at in range(0, b.num_rows, 200):
-                c = b.slice(at, 200)
-                size, found, words = text_words(c.column("text"))
-                share = np.array([shares.get(w, 1.0) for w in words.to_pylist()] + [1.0])[found]
-                row, rare = np.repeat(np.arange(len(size)), size), share > 0
-                n_rare = np.bincount(row[rare], minlength=len(size))
+                part = b.slice(at, 200)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": c.column("doc_id"), "held_out": c.column("held_out"),
-                    "score": model.log10_likelihoods(ids.of_words(size, found, words)),
-                    "words": pa.array(size, pa.int64()), "often": pa.array(size - n_rare, pa.int64()),
-                    "base": pa.array(np.bincount(row, np.where(rare, 0, share), len(size)), pa.float64()),
-                    "rare": pa.ListArray.from_arrays(np.cumsum([0, *n_rare]).astype(np.int32),
-                                                     words.take(pa.array(found[rare])))})
+                    **{name: part.column(name) for name in part.schema.names if name != "ids"},
+                    "score": model.log10_likelihoods(_split(*_held_ids(part.column("ids"))))})
 
-    # Frequent words are looked up in the tasks, so only the others take part in a join.
-    with lent(docs.sparkSession, (*fit_attention(docs, counts, path, ends), often)) as fitted:
-        scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, score double, words long, often long, "
-                                               "base double, rare array<binary>")
-                        .withColumn("row", F.monotonically_increasing_id()), "scored")
+    with lent(docs.sparkSession, fit_attention(texts.where("NOT held_out"), n_of_id, tokens, ends)) as fitted:
+        scored = stored(texts.drop("key").mapInArrow(
+            score, "doc_id long, held_out boolean, words long, often long, base double, rare array<binary>, score double")
+            .withColumn("row", F.monotonically_increasing_id()), "scored")
     known = F.coalesce("c", F.lit(0))
     rare = (scored.select("row", F.explode("rare").alias("word"))
             .join(counts, "word", "left").groupBy("row")

@@ -350,6 +350,28 @@ def test_language_model_learns_from_every_id_once(spark, tmp_path, monkeypatch,
     assert sum(int(x.read_text()) for x in tmp_path.iterdir()) == expected
 
 
+def test_language_model_encodes_every_text_once(spark, tmp_path, monkeypatch):
+    encode = attention_lm.SubwordIds.of_words
+
+    def of_words(self, size, at, words):
+        (tmp_path / uuid.uuid4().hex).write_text(str(len(size)))
+        return encode(self, size, at, words)
+
+    monkeypatch.setattr(attention_lm.SubwordIds, "of_words", of_words)
+    texts = spark.createDataFrame([(i, "the of " * i) for i in range(40)], "doc_id long, text string")
+    assert attention_lm.score_texts(texts, F.col("doc_id") % 7 == 2, bpe.rank_file()).count() == 40
+    assert sum(int(x.read_text()) for x in tmp_path.iterdir()) == 40
+
+
+def test_words_have_the_same_ids_together_and_alone():
+    tokens = bpe.Ranks.read(bpe.rank_file()).tokens
+    found = ["zorkelta", "été", "", "a\u00a0b", "\u00a0b", "b\u3000", "x\x1fy", "don't", "--", "日本"]  # made up
+    words = [w.encode() for w in found]
+    together, alone = attention_lm.SubwordIds(tokens, [b"--"]), attention_lm.SubwordIds(tokens, [b"--"])
+    together.meet(words)
+    assert words[0] in together and [together[w] for w in words] == [alone[w] for w in words]
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
